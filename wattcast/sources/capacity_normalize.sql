@@ -1,7 +1,7 @@
 -- Installed solar, offshore and onshore capacity per zone and snapshot time.
 WITH c AS (
     SELECT country_code, timezone('UTC', time_stamp) AS ts, technology,
-           CASE WHEN isnan(value) THEN NULL ELSE value END AS v, fetched_at
+           CASE WHEN (value::VARCHAR = 'nan') THEN NULL ELSE value END AS v, fetched_at
     FROM capacity_mix),
 latest AS (
     SELECT country_code, ts, technology, v FROM (

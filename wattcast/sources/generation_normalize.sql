@@ -1,7 +1,7 @@
 -- Solar, offshore and onshore generation per zone and reading time ('Actual Aggregated' only).
 WITH g AS (
     SELECT country_code, timezone('UTC', time_stamp) AS ts, technology, measure,
-           CASE WHEN isnan(value) THEN NULL ELSE value END AS v, fetched_at
+           CASE WHEN (value::VARCHAR = 'nan') THEN NULL ELSE value END AS v, fetched_at
     FROM generation_mix),
 latest AS (
     SELECT country_code, ts, technology, v FROM (
