@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.models import linear, trees
+from wattcast.models import linear, quantile_boost, trees
 from wattcast.models.base import check_model_type, with_null_alpha
 from wattcast.plans.dataset import Prepared, prepare
+from wattcast.operators import quantiles as qt
+from wattcast.schemas import TARGETS
 from wattcast.session import run_location
 from wattcast.sources import store
 
@@ -93,3 +95,28 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     after = reloaded.predict(test_rows).withColumnRenamed("prediction", "prediction_after")
     key = ["model", "country_code", "hourly", "target"]
     return before.join(after, key, "inner").select(*key, "prediction_before", "prediction_after")
+
+
+def quantile_boosted_forecast(spark: SparkSession, tables_dir: str, model_type: str = "gradient_boosting",
+                              alphas=(0.1, 0.5, 0.9), **settings) -> DataFrame:
+    """Independent quantile-loss boosted models per (alpha, target), rearranged per row."""
+    check_model_type(model_type, quantiles=True)
+    name = "gradient_boosting_quantile"
+    root = run_location(spark, name)
+    prepared = prepare(spark, tables_dir, f"{root}/prepared")
+    model = quantile_boost.fit(spark, prepared.rows, alphas, **settings)
+    quantile_boost.save(spark, model, prepared, f"{root}/model")
+    scaled = quantile_boost.predict(spark, model, prepared.split("test"))
+    target = F.element_at(F.array(*[F.lit(t) for t in TARGETS]), F.col("t") + 1)
+    raw = scaled.select(F.lit(name).alias("model"), "country_code", "hourly", target.alias("target"),
+                        "alpha", "scaled")
+    cases = None
+    for t in TARGETS:
+        expr = prepared.scaler.inverse_value(t, F.col("scaled"))
+        cases = F.when(F.col("target") == t, expr) if cases is None else cases.when(F.col("target") == t, expr)
+    raw = raw.withColumn("prediction", cases).drop("scaled")
+    arranged = qt.rearrange(raw)
+    store.save_predictions(arranged.select("model", "country_code", "hourly", "target", "alpha",
+                                           "prediction"), f"{root}/predictions")
+    return arranged.select("model", "country_code", "hourly", "target", "alpha", "prediction_raw",
+                           "prediction")
