@@ -88,14 +88,12 @@ def market_ingest(spark: SparkSession, tables_dir: str, start_date: str = "2020-
     rng = (tu.local_midnight_utc(start), tu.local_midnight_utc(end))
     root = _where(spark, "market_ingest", location)
     t = Landed(spark, tables_dir)
+    frames = market.market_tables(t, rng, zones)
     tables = {
-        "load": (market.load_normalize(t.grid_load, rng, zones), schemas.ENTSO_E_LOAD, "country_code"),
-        "generation": (market.generation_normalize(t.generation_mix, rng, zones),
-                       schemas.ENTSO_E_GENERATION, "country_code"),
-        "capacity": (market.capacity_normalize(t.capacity_mix, rng, zones),
-                     schemas.ENTSO_E_CAPACITY, "country_code"),
-        "flows": (market.flows_normalize(t.border_flows, t.zone_borders, rng, zones),
-                  schemas.ENTSO_E_FLOWS, "from_zone"),
+        "load": (frames["load"], schemas.ENTSO_E_LOAD, "country_code"),
+        "generation": (frames["generation"], schemas.ENTSO_E_GENERATION, "country_code"),
+        "capacity": (frames["capacity"], schemas.ENTSO_E_CAPACITY, "country_code"),
+        "flows": (frames["flows"], schemas.ENTSO_E_FLOWS, "from_zone"),
     }
     counts = []
     for name, (df, schema, zone_col) in tables.items():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattcast import schemas
 from wattcast.functions import timeutil as tu
 from wattcast.functions.nulls import nan_to_null
-from wattcast.operators.latest import latest_by_key, latest_struct
+from wattcast.operators.latest import latest_by_key
 
 GENERATION_MEASURE = "Actual Aggregated"
 TimeRange = tuple[dt.datetime, dt.datetime]
@@ -66,8 +66,10 @@ def generation_normalize(generation_mix: DataFrame, time_range: TimeRange | None
     names = schemas.TECHNOLOGY_COLUMNS
     per_time = _pivot_latest(_restrict(rows, time_range, "country_code", zones),
                              ["country_code", "time_stamp"], names, measured)
-    # One row per zone: which technologies it reports anywhere. Tiny, so the
-    # adaptive planner broadcasts it and the per-time rows keep their partitioning.
+    # One row per zone: which technologies it reports anywhere. Adaptive execution
+    # broadcasts it once its measured size is under the threshold, so the per-time
+    # rows keep their partitioning; a larger table falls back to a sort-merge join
+    # with skewed-partition splitting.
     reported = _restrict(rows, None, "country_code", zones).groupBy("country_code").agg(
         *[F.max((F.col("technology") == t) & measured).alias(f"_has_{c}") for t, c in names.items()])
     joined = per_time.join(reported, "country_code", "left")
@@ -116,3 +118,18 @@ def flows_normalize(border_flows: DataFrame, zone_borders: DataFrame,
 def flows_sorted(flows: DataFrame) -> DataFrame:
     """Flows in ascending (time_stamp, from_zone, to_zone) order (a range-partitioned sort)."""
     return flows.orderBy("time_stamp", "from_zone", "to_zone")
+
+
+def market_tables(landed, time_range: TimeRange | None = None,
+                  zones: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """The four normalised market tables of a landed folder, keyed by table name.
+
+    ``landed`` is a ``sources.landed.Landed``; the range and zone list are pushed
+    to each scan.
+    """
+    return {
+        "load": load_normalize(landed.grid_load, time_range, zones),
+        "generation": generation_normalize(landed.generation_mix, time_range, zones),
+        "capacity": capacity_normalize(landed.capacity_mix, time_range, zones),
+        "flows": flows_normalize(landed.border_flows, landed.zone_borders, time_range, zones),
+    }
