@@ -123,3 +123,20 @@ def test_duplicate_ledger_keys(spark):
                  "wind_generation_off_capacity double, wind_generation_on_capacity double")
     out = cons.duplicate_keys(rows, caps).collect()
     assert [(r["source"], r["n"]) for r in out] == [("ledger", 3)]
+
+
+def test_predictions_become_mw_ledger_rows(spark):
+    preds = frame(spark, [
+        ("m", "Z1", ts("2024-01-01 00:00"), "solar_generation", None, 0.5),
+        ("m", "Z1", ts("2024-01-01 00:00"), "wind_generation_on", None, 0.25),
+        ("m", "Z1", ts("2024-01-01 00:00"), "wind_generation_off", None, 0.0),
+        ("m_quantile", "Z1", ts("2024-01-01 00:00"), "renewable_total_capacity_factor", 0.1, 0.1),
+        ("m_quantile", "Z1", ts("2024-01-01 00:00"), "renewable_total_capacity_factor", 0.9, 0.3),
+    ], schemas.MODEL_PREDICTIONS)
+    caps = frame(spark, [("Z1", ts("2023-12-31 23:00"), 2024, 1000.0, 0.0, 400.0)],
+                 "country_code string, time_stamp timestamp, year int, solar_generation_capacity double, "
+                 "wind_generation_off_capacity double, wind_generation_on_capacity double")
+    row = led.predictions_to_ledger(preds, caps).first()
+    assert (row["solar_generation_pred"], row["wind_generation_on_pred"], row["wind_generation_off_pred"]) == (500.0, 100.0, 0.0)
+    assert math.isclose(row["quantile_10"], 140.0) and math.isclose(row["quantile_90"], 420.0)
+    assert row["quantile_50"] is None and row["model"] == "m"

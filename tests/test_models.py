@@ -131,3 +131,10 @@ def test_quantile_boosting_is_calibrated_on_its_training_rows(spark):
         F.avg((F.col("y") <= F.col("scaled")).cast("double")).alias("f")).collect()}
     for a in (0.1, 0.5, 0.9):
         assert abs(cover[a] - a) < 0.1
+
+
+def test_positional_expression_matches_the_table(spark):
+    from wattcast.functions.calendar import positional_encoding
+    for width in (6, 5):
+        got = np.array(spark.range(1).select(positional_encoding(4, width).alias("p")).first()["p"])
+        assert np.allclose(got, nn.positional_table(4, width), atol=1e-12)

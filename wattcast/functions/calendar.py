@@ -32,3 +32,19 @@ def calendar_encoding(ts: Column | str) -> list[Column]:
     return [*cyclical(F.month(day), 12, "months"),
             *cyclical(F.dayofyear(day), days_in_year(F.year(day)), "day_of_year"),
             *hour_encoding(ts)]
+
+
+def positional_encoding(length: int, width: int, base: float = 10000.0):
+    """The sinusoidal position table as an ``array<array<double>>`` literal expression.
+
+    Row k, column 2i holds sin(k / base^(2i/width)) and column 2i+1 holds cos of the same
+    angle; when ``width`` is odd the last column stays 0.
+    """
+    def cell(k, j):
+        pair = j - F.pmod(j, F.lit(2))
+        angle = k.cast("double") / F.pow(F.lit(base), pair.cast("double") / F.lit(float(width)))
+        return (F.when(j >= F.lit(width - width % 2), F.lit(0.0))
+                 .when(F.pmod(j, F.lit(2)) == 0, F.sin(angle)).otherwise(F.cos(angle)))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(length - 1)),
+                       lambda k: F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda j: cell(k, j)))

@@ -70,14 +70,16 @@ def train_predict(spark: SparkSession, tables_dir: str, model_type: str = "linea
     return forecast(spark, tables_dir, model_type, settings or None)
 
 
-def batch_score(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Apply a fitted linear model to every prepared row with all features present."""
+def batch_score(spark: SparkSession, tables_dir: str, model_type: str = "linear",
+                model_path: str | None = None) -> DataFrame:
+    """Apply a fitted model (fitted here, or a saved linear model) to every usable prepared row."""
+    check_model_type(model_type)
     root = run_location(spark, "batch_score")
     prepared = prepare(spark, tables_dir, f"{root}/prepared")
-    if model_path is None:
-        model = linear.fit(prepared.rows, prepared.scaler)
-    else:
+    if model_path is not None:
         model = linear.LinearModel.load(spark, model_path)
+    else:
+        model = fit_model(spark, prepared, model_type)
     scored = model.predict(prepared.rows, keep=("split",))
     return scored.select("model", "country_code", "hourly", "split", "target", "prediction")
 

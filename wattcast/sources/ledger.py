@@ -77,3 +77,36 @@ def append_batches(spark: SparkSession, rows: DataFrame, ledger_path: str,
     accepted_rows(rows, report).withColumn("year", tu.utc_year("time_stamp")) \
         .write.mode("append").partitionBy("year").parquet(ledger_path)
     return report
+
+
+def predictions_to_ledger(predictions: DataFrame, capacity_years: DataFrame,
+                          quantile_target: str = "renewable_total_capacity_factor") -> DataFrame:
+    """Ledger rows in MW from capacity-factor predictions.
+
+    Point predictions of the three technologies become ``*_pred`` = factor x that year's
+    installed capacity of the zone. The quantile triple describes ``quantile_target``: for the
+    fleet factor it is scaled by the zone's total known capacity, for a technology by its own
+    capacity. One row per (time_stamp, country_code, model); the result goes through
+    ``append_batches`` like any incoming batch.
+    """
+    caps = capacity_years.select(
+        "country_code", "year", "solar_generation_capacity", "wind_generation_off_capacity",
+        "wind_generation_on_capacity")
+    known = [F.coalesce(F.nullif(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in
+             ("solar_generation_capacity", "wind_generation_off_capacity", "wind_generation_on_capacity")]
+    caps = caps.withColumn("total_capacity", F.nullif(known[0] + known[1] + known[2], F.lit(0.0)))
+    scale = {"solar_generation": "solar_generation_capacity",
+             "wind_generation_off": "wind_generation_off_capacity",
+             "wind_generation_on": "wind_generation_on_capacity",
+             "renewable_total_capacity_factor": "total_capacity"}
+    base = predictions.withColumn("year", tu.utc_year("hourly")).join(caps, ["country_code", "year"], "left")
+    model = F.regexp_replace("model", "_quantile$", "")
+    value = F.col("prediction") * F.col(scale[quantile_target])
+    rows = base.groupBy(F.col("hourly").alias("time_stamp"), "country_code", model.alias("model")).agg(
+        *[F.max(F.when(F.col("alpha").isNull() & (F.col("target") == t), F.col("prediction") * F.col(c)))
+          .alias(f"{t}_pred") for t, c in list(scale.items())[:3]],
+        *[F.max(F.when((F.col("target") == quantile_target) & (F.abs(F.col("alpha") - a) < 1e-9), value))
+          .alias(name) for a, name in ((0.1, "quantile_10"), (0.5, "quantile_50"), (0.9, "quantile_90"))])
+    return rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
+                         else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schemas.LEDGER.fields])
