@@ -19,7 +19,8 @@ written with the DataFrame API. One independent model is grown per
 Features are binned once at training-set quantiles. Only histograms, split
 tables and leaf values reach the driver. The per-row state is re-derived each
 round and checkpointed every few rounds in the shared checkpoint folder, so
-lineage stays short and lost partitions recompute cheaply.
+lineage stays short and lost partitions recompute cheaply; trees fitted since the
+last write are applied on the fly inside each task.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ from wattcast.session import checkpoint_dir
 DEFAULTS = {"n_trees": 100, "learning_rate": 0.05, "max_depth": 5, "min_rows_per_leaf": 10,
             "max_bins": 32, "seed": 42}
 STATE = "t int, y double, x array<double>, f array<double>"
+MATERIALIZE_EVERY = 5
+DRIVER_REDUCE_PARTITIONS = 8
 log = logging.getLogger(__name__)
 
 
@@ -146,21 +149,27 @@ def fit(spark: SparkSession, prepared: DataFrame, alphas=(0.1, 0.5, 0.9), **sett
     state.count()
     alpha_arr = np.array(alphas)
     edges_bc = spark.sparkContext.broadcast(edges)
+    n_bins = max(len(e) for e in edges) + 1
+    # With few state partitions the partial histograms (partitions x histogram size, bounded)
+    # are summed on the driver; otherwise a grouped aggregate adds them up across the cluster.
+    sum_on_driver = parts <= DRIVER_REDUCE_PARTITIONS
+    pending: list[Tree] = []
 
     for round_no in range(1, opts["n_trees"] + 1):
         started = time.time()
         feature = -np.ones((n_models, n_nodes), dtype=np.int64)
         threshold = np.zeros((n_models, n_nodes), dtype=np.int64)
-        n_bins = max(len(e) for e in edges) + 1
+        pending_bc = spark.sparkContext.broadcast(list(pending))
         for level in range(depth):
             split_bc = spark.sparkContext.broadcast((feature, threshold))
 
-            def hist(batches, split_bc=split_bc, level=level):
+            def hist(batches, split_bc=split_bc, level=level, pending_bc=pending_bc):
                 data = _read(batches, n_alpha)
                 if data is None:
                     return
                 t, y, x, f = data
                 bins = _bins(x, edges_bc.value)
+                f = _advance(f, bins, t, pending_bc.value, n_alpha, depth, lr)
                 feat, thr = split_bc.value
                 rows, models = _pairs(t, n_alpha)
                 node = _leaves(feat, thr, bins[rows], models, depth)
@@ -170,49 +179,36 @@ def fit(spark: SparkSession, prepared: DataFrame, alphas=(0.1, 0.5, 0.9), **sett
                 g = np.where(resid > 0, alpha_arr[models % n_alpha], alpha_arr[models % n_alpha] - 1.0)
                 local = node - 2 ** level
                 width = 2 ** level
+                size = n_models * width * N_FEATURES * n_bins
                 for j in range(N_FEATURES):
                     idx = ((models * width + local) * N_FEATURES + j) * n_bins + bins[rows, j]
-                    size = n_models * width * N_FEATURES * n_bins
                     s = np.bincount(idx, weights=g, minlength=size)
                     c = np.bincount(idx, minlength=size)
                     nz = np.nonzero(c)[0]
                     yield pa.RecordBatch.from_pydict({"idx": nz, "g": s[nz], "n": c[nz].astype(np.int64)})
 
-            hist_tbl = (state.mapInArrow(hist, "idx long, g double, n long")
-                             .groupBy("idx").agg(F.sum("g").alias("g"), F.sum("n").alias("n")).toArrow())
+            partial = state.mapInArrow(hist, "idx long, g double, n long")
+            if not sum_on_driver:
+                partial = partial.groupBy("idx").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
+            hist_tbl = partial.toArrow()
             split_bc.unpersist()
             if hist_tbl.num_rows == 0:
                 break
             width = 2 ** level
-            gsum = np.zeros(n_models * width * N_FEATURES * n_bins)
-            cnt = np.zeros_like(gsum)
+            size = n_models * width * N_FEATURES * n_bins
             idx = hist_tbl.column("idx").to_numpy()
-            gsum[idx] = hist_tbl.column("g").to_numpy()
-            cnt[idx] = hist_tbl.column("n").to_numpy()
-            gsum = gsum.reshape(n_models, width, N_FEATURES, n_bins)
-            cnt = cnt.reshape(n_models, width, N_FEATURES, n_bins)
-            left_g, left_n = np.cumsum(gsum, -1), np.cumsum(cnt, -1)
-            tot_g, tot_n = left_g[..., -1:], left_n[..., -1:]
-            right_g, right_n = tot_g - left_g, tot_n - left_n
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = (left_g ** 2 / left_n + right_g ** 2 / right_n - tot_g ** 2 / tot_n)
-            gain = np.where((left_n >= min_leaf) & (right_n >= min_leaf), gain, -np.inf)
-            flat = gain.reshape(n_models, width, -1)
-            best = flat.argmax(-1)
-            best_gain = np.take_along_axis(flat, best[..., None], -1)[..., 0]
-            for mdl in range(n_models):
-                for k in range(width):
-                    if np.isfinite(best_gain[mdl, k]) and best_gain[mdl, k] > 1e-12:
-                        feature[mdl, width + k] = best[mdl, k] // n_bins
-                        threshold[mdl, width + k] = best[mdl, k] % n_bins
+            gsum = np.bincount(idx, weights=hist_tbl.column("g").to_numpy(), minlength=size)
+            cnt = np.bincount(idx, weights=hist_tbl.column("n").to_numpy().astype(float), minlength=size)
+            _choose_splits(gsum, cnt, feature, threshold, n_models, width, n_bins, min_leaf)
         split_bc = spark.sparkContext.broadcast((feature, threshold))
 
-        def residuals(batches, split_bc=split_bc):
+        def residuals(batches, split_bc=split_bc, pending_bc=pending_bc):
             data = _read(batches, n_alpha)
             if data is None:
                 return
             t, y, x, f = data
             bins = _bins(x, edges_bc.value)
+            f = _advance(f, bins, t, pending_bc.value, n_alpha, depth, lr)
             feat, thr = split_bc.value
             rows, models = _pairs(t, n_alpha)
             node = _leaves(feat, thr, bins[rows], models, depth)
@@ -223,6 +219,8 @@ def fit(spark: SparkSession, prepared: DataFrame, alphas=(0.1, 0.5, 0.9), **sett
         leaf_tbl = (state.mapInArrow(residuals, "model int, leaf int, r double")
                          .groupBy("model", "leaf")
                          .agg(F.percentile_approx("r", list(alphas), 10000).alias("q")).toArrow())
+        split_bc.unpersist()
+        pending_bc.unpersist()
         value = np.zeros((n_models, n_nodes))
         leaf_model = leaf_tbl.column("model").to_numpy()
         leaf_id = leaf_tbl.column("leaf").to_numpy()
@@ -230,37 +228,68 @@ def fit(spark: SparkSession, prepared: DataFrame, alphas=(0.1, 0.5, 0.9), **sett
         value[leaf_model, leaf_id] = leaf_q[np.arange(len(leaf_model)), leaf_model % n_alpha]
         tree = Tree(feature, threshold, value)
         model.trees.append(tree)
-        step_bc = spark.sparkContext.broadcast((feature, threshold, value))
-
-        def update(batches, step_bc=step_bc):
-            data = _read(batches, n_alpha)
-            if data is None:
-                return
-            t, y, x, f = data
-            bins = _bins(x, edges_bc.value)
-            feat, thr, val = step_bc.value
-            rows, models = _pairs(t, n_alpha)
-            node = _leaves(feat, thr, bins[rows], models, depth)
-            f = f.copy()
-            f[rows, models % n_alpha] += lr * val[models, node]
-            yield pa.RecordBatch.from_pydict({
-                "t": t.astype(np.int32), "y": y,
-                "x": list_array(x), "f": list_array(f)})
-
-        new_state = state.mapInArrow(update, STATE)
-        if round_no % 5 == 0:
-            new_state = new_state.checkpoint(eager=True)
-        new_state = new_state.persist(StorageLevel.MEMORY_AND_DISK)
-        new_state.count()
-        state.unpersist()
-        split_bc.unpersist()
-        step_bc.unpersist()
-        state = new_state
+        pending.append(tree)
+        if len(pending) >= MATERIALIZE_EVERY or round_no == opts["n_trees"]:
+            state = _materialize(spark, state, pending, edges_bc, n_alpha, depth, lr)
+            pending = []
         log.info("quantile boosting round %d took %.2fs", round_no, time.time() - started)
     state.unpersist()
     return model
 
 
+def _advance(f, bins, t, trees, n_alpha, depth, lr):
+    """The forecast after applying ``trees`` (fitted since the state was last written)."""
+    if not trees:
+        return f
+    rows, models = _pairs(t, n_alpha)
+    pair_bins = bins[rows]
+    f = f.copy()
+    for tree in trees:
+        node = _leaves(tree.feature, tree.threshold, pair_bins, models, depth)
+        f[rows, models % n_alpha] += lr * tree.value[models, node]
+    return f
+
+
+def _choose_splits(gsum, cnt, feature, threshold, n_models, width, n_bins, min_leaf):
+    """Best squared-error split per (model, node) of one level, written into the split table."""
+    gsum = gsum.reshape(n_models, width, N_FEATURES, n_bins)
+    cnt = cnt.reshape(n_models, width, N_FEATURES, n_bins)
+    left_g, left_n = np.cumsum(gsum, -1), np.cumsum(cnt, -1)
+    tot_g, tot_n = left_g[..., -1:], left_n[..., -1:]
+    right_g, right_n = tot_g - left_g, tot_n - left_n
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = (left_g ** 2 / left_n + right_g ** 2 / right_n - tot_g ** 2 / tot_n)
+    gain = np.where((left_n >= min_leaf) & (right_n >= min_leaf), gain, -np.inf)
+    flat = gain.reshape(n_models, width, -1)
+    best = flat.argmax(-1)
+    best_gain = np.take_along_axis(flat, best[..., None], -1)[..., 0]
+    split = np.isfinite(best_gain) & (best_gain > 1e-12)
+    m_idx, k_idx = np.nonzero(split)
+    feature[m_idx, width + k_idx] = best[m_idx, k_idx] // n_bins
+    threshold[m_idx, width + k_idx] = best[m_idx, k_idx] % n_bins
+
+
+def _materialize(spark, state, trees, edges_bc, n_alpha, depth, lr):
+    """Write the forecasts after ``trees`` into a new, checkpointed state."""
+    step_bc = spark.sparkContext.broadcast(list(trees))
+
+    def update(batches):
+        data = _read(batches, n_alpha)
+        if data is None:
+            return
+        t, y, x, f = data
+        f = _advance(f, _bins(x, edges_bc.value), t, step_bc.value, n_alpha, depth, lr)
+        yield pa.RecordBatch.from_pydict({
+            "t": t.astype(np.int32), "y": y, "x": list_array(x), "f": list_array(f)})
+
+    new_state = state.mapInArrow(update, STATE).checkpoint(eager=True)
+    new_state = new_state.persist(StorageLevel.MEMORY_AND_DISK)
+    new_state.count()
+    state.unpersist()
+    step_bc.unpersist()
+    return new_state
+
+
 def predict(spark: SparkSession, model: QuantileBoostModel, rows: DataFrame) -> DataFrame:
     """Raw (un-rearranged) scaled predictions: one row per (key, target index, alpha)."""
     ship_package(spark)
