@@ -18,7 +18,7 @@ from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, RandomFores
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.models.base import KEY, long_predictions, target_rows, usable
+from wattcast.models.base import KEY, target_rows, usable
 from wattcast.operators.scaling import Scaler
 from wattcast.schemas import FEATURES, TARGETS
 from wattcast.session import checkpoint_dir

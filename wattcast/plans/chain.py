@@ -11,7 +11,6 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattcast.functions import timeutil as tu
 from wattcast.operators import capacity as cap
@@ -109,11 +108,3 @@ class Chain:
     def actuals(self, year: int = 2024, check: bool = True) -> DataFrame:
         """Long actuals: one row per (country_code, hourly, target)."""
         return feat.targets_long(self.actuals_wide(year, check))
-
-
-def with_year(df: DataFrame, column: str = "hourly") -> DataFrame:
-    return df.withColumn("year", tu.utc_year(column))
-
-
-def point_predictions(predictions: DataFrame) -> DataFrame:
-    return predictions.where(F.col("alpha").isNull())

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattcast.functions import timeutil as tu
 from wattcast.operators import capacity as cap
@@ -176,7 +175,3 @@ def combined_capacity_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _with_capacity(spark, tables_dir)
     return rows.select("country_code", "hourly",
                        cap.combined_capacity_factor().alias("renewable_total_capacity_factor"))
-
-
-def point_only(df: DataFrame) -> DataFrame:
-    return df.where(F.col("alpha").isNull())
