@@ -9,6 +9,8 @@ Re-running replaces the tables; it never appends a second copy.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattcast import schemas
@@ -73,7 +75,7 @@ class Catalog:
             store.overwrite_table(rows, self.path(name), parts)
         store.empty_table(self.spark, self.path("ledger"), schemas.LEDGER)
         led.append_batches(self.spark, t.forecast_ledger, self.path("ledger"),
-                           self.path("_ledger_reports/initial"))
+                           self.path(f"_ledger_reports/{uuid.uuid4().hex}"))
 
     def table(self, name: str) -> DataFrame:
         schema, _, _ = TABLES[name]
