@@ -140,3 +140,11 @@ def test_predictions_become_mw_ledger_rows(spark):
     assert (row["solar_generation_pred"], row["wind_generation_on_pred"], row["wind_generation_off_pred"]) == (500.0, 100.0, 0.0)
     assert math.isclose(row["quantile_10"], 140.0) and math.isclose(row["quantile_90"], 420.0)
     assert row["quantile_50"] is None and row["model"] == "m"
+
+
+def test_persistence_skill(spark):
+    acts = frame(spark, [("Z1", ts("2024-01-01 00:00"), "t", 1.0), ("Z1", ts("2024-01-02 00:00"), "t", 3.0)],
+                 "country_code string, hourly timestamp, target string, actual double")
+    preds = frame(spark, [("m", "Z1", ts("2024-01-02 00:00"), "t", None, 2.0)], schemas.MODEL_PREDICTIONS)
+    row = met.persistence_skill(met.pair(preds, acts), acts).first()
+    assert (row["n"], row["rmse"], row["rmse_persistence"], row["skill"]) == (1, 1.0, 2.0, 0.5)

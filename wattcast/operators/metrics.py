@@ -167,3 +167,23 @@ def ledger_interval_coverage(with_actuals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg(inside).alias("coverage"),
         F.lit(0.8).alias("nominal"),
         F.avg(F.col("quantile_90") - F.col("quantile_10")).alias("mean_width_mw"))
+
+
+def persistence_skill(pairs: DataFrame, actuals: DataFrame, lag_hours: int = 24) -> DataFrame:
+    """Skill of each model against persistence (the actual ``lag_hours`` earlier).
+
+    A pair counts when its actual and the persistence value are both present.
+    ``skill`` = 1 - rmse / rmse_persistence (1 is perfect, 0 no better than persistence,
+    NULL when persistence is exact). The shift is an equi-join on the lagged hour.
+    """
+    lagged = actuals.select("country_code", "target",
+                            (F.col("hourly") + F.expr(f"INTERVAL {int(lag_hours)} HOURS")).alias("hourly"),
+                            F.col("actual").alias("persisted"))
+    both = pairs.join(lagged, PAIR_KEY, "inner").where(
+        F.col("actual").isNotNull() & F.col("persisted").isNotNull())
+    e_model = F.col("actual") - F.col("prediction")
+    e_pers = F.col("actual") - F.col("persisted")
+    out = both.groupBy("model", "target").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e_model * e_model)).alias("rmse"),
+        F.sqrt(F.avg(e_pers * e_pers)).alias("rmse_persistence"))
+    return out.withColumn("skill", F.lit(1.0) - F.try_divide(F.col("rmse"), F.nullif("rmse_persistence", F.lit(0.0))))

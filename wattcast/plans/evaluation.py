@@ -145,3 +145,10 @@ def series_cadence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cadence_audit(Chain(spark, tables_dir).load)
 
 
+
+
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill of each saved point model against a day-ahead persistence forecast."""
+    actuals = _eval_chain(spark, tables_dir).actuals(EVAL_YEAR)
+    preds = met.point_predictions(Landed(spark, tables_dir).model_predictions)
+    return met.persistence_skill(met.pair(preds, actuals), actuals)
