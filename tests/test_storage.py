@@ -14,7 +14,7 @@ from wattcast import schemas
 from wattcast.plans import storage
 from wattcast.plans import views as jobs
 from wattcast.sources import store
-from wattcast.sources.landed import read_landed
+from wattcast.sources.landed import read_landed, table_path
 from wattcast.streaming import jobs as streams
 
 
@@ -101,3 +101,16 @@ def test_load_stream_survives_restarts(spark, small_dir, tmp_path):
         assert a[:2] == b[:2] and (a[2] == b[2] or abs(a[2] - b[2]) < 1e-9)
     readings = streams.read_stored(spark, f"{store_dir}/load", schemas.ENTSO_E_LOAD).drop("month")
     assert sorted(map(tuple, readings.collect())) == sorted(map(tuple, jobs.load_normalize(spark, small_dir).collect()))
+
+
+def test_grid_balance_stream_matches_batch_and_reruns(spark, small_dir, tmp_path):
+    landings = {name: table_path(small_dir, name) for name in ("grid_load", "generation_mix", "border_flows")}
+    landings = {k: v.replace(f"{k}.parquet", f"{k}*.parquet") for k, v in landings.items()}
+    borders = read_landed(spark, small_dir, "zone_borders")
+    store_dir, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    first = sorted(map(tuple, streams.grid_balance_stream(spark, landings, borders, store_dir, ckpt).collect()))
+    again = sorted(map(tuple, streams.grid_balance_stream(spark, landings, borders, store_dir, ckpt).collect()))
+    expected = sorted(map(tuple, jobs.grid_balance(spark, small_dir).collect()))
+    assert first == again
+    assert [r[:2] for r in first] == [r[:2] for r in expected]
+    assert all(a[3] == b[3] or abs(a[3] - b[3]) < 1e-6 for a, b in zip(first, expected))

@@ -43,3 +43,10 @@ def hourly_weather_stream(spark: SparkSession, tables_dir: str,
     sites = Landed(spark, tables_dir).weather_sites
     return jobs.hourly_weather_stream(spark, landing(tables_dir, "weather_payloads"), sites,
                                       f"{root}/store", f"{root}/_checkpoints/hourly_weather")
+
+
+def grid_balance_stream(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    root = _root(spark, "grid_balance_stream", location)
+    landings = {name: landing(tables_dir, name) for name in ("grid_load", "generation_mix", "border_flows")}
+    borders = Landed(spark, tables_dir).zone_borders
+    return jobs.grid_balance_stream(spark, landings, borders, f"{root}/store", f"{root}/_checkpoints")

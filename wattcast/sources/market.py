@@ -53,12 +53,15 @@ def _pivot_latest(rows: DataFrame, keys: list[str], names: dict[str, str], condi
 
 
 def generation_normalize(generation_mix: DataFrame, time_range: TimeRange | None = None,
-                         zones: Sequence[str] | None = None) -> DataFrame:
+                         zones: Sequence[str] | None = None,
+                         reported_from: DataFrame | None = None) -> DataFrame:
     """Solar, offshore and onshore generation per (country_code, time_stamp).
 
     Only the 'Actual Aggregated' measure counts. A technology a zone never
     reports at all gives 0.0 (an inland zone has no offshore wind); one it
-    reports elsewhere but not at this time gives NULL.
+    reports elsewhere but not at this time gives NULL. ``reported_from`` (same
+    columns) is where "reports at all" is looked up when ``generation_mix``
+    holds only part of the readings.
     """
     measured = F.col("measure") == GENERATION_MEASURE
     rows = generation_mix.select("country_code", "time_stamp", "technology", "measure",
@@ -70,7 +73,9 @@ def generation_normalize(generation_mix: DataFrame, time_range: TimeRange | None
     # broadcasts it once its measured size is under the threshold, so the per-time
     # rows keep their partitioning; a larger table falls back to a sort-merge join
     # with skewed-partition splitting.
-    reported = _restrict(rows, None, "country_code", zones).groupBy("country_code").agg(
+    source = rows if reported_from is None else reported_from.select(
+        "country_code", "technology", "measure")
+    reported = _restrict(source, None, "country_code", zones).groupBy("country_code").agg(
         *[F.max((F.col("technology") == t) & measured).alias(f"_has_{c}") for t, c in names.items()])
     joined = per_time.join(reported, "country_code", "left")
     return joined.select(
