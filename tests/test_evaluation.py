@@ -148,3 +148,13 @@ def test_persistence_skill(spark):
     preds = frame(spark, [("m", "Z1", ts("2024-01-02 00:00"), "t", None, 2.0)], schemas.MODEL_PREDICTIONS)
     row = met.persistence_skill(met.pair(preds, acts), acts).first()
     assert (row["n"], row["rmse"], row["rmse_persistence"], row["skill"]) == (1, 1.0, 2.0, 0.5)
+
+
+def test_ramps_need_the_previous_hour(spark):
+    from wattcast.operators.ramps import ramp_summary
+    rows = frame(spark, [("Z1", ts("2024-01-01 00:00"), 100.0), ("Z1", ts("2024-01-01 01:00"), 130.0),
+                         ("Z1", ts("2024-01-01 02:00"), 90.0), ("Z1", ts("2024-01-01 05:00"), 10.0),
+                         ("Z1", ts("2024-01-01 06:00"), None)],
+                 "country_code string, hourly timestamp, renewable_total_mw double")
+    r = ramp_summary(rows).first()
+    assert (r["n_pairs"], r["max_up_mw"], r["max_down_mw"], r["mean_abs_ramp_mw"]) == (2, 30.0, -40.0, 35.0)

@@ -18,6 +18,7 @@ from wattcast.operators import features as feat
 from wattcast.operators import metrics as met
 from wattcast.operators import quantiles as qt
 from wattcast.operators.cadence import cadence_audit
+from wattcast.operators.ramps import ramp_summary
 from wattcast.operators.views import ledger_with_actuals as join_ledger
 from wattcast.plans.chain import Chain
 from wattcast.sources import ledger as led
@@ -152,3 +153,8 @@ def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
     actuals = _eval_chain(spark, tables_dir).actuals(EVAL_YEAR)
     preds = met.point_predictions(Landed(spark, tables_dir).model_predictions)
     return met.persistence_skill(met.pair(preds, actuals), actuals)
+
+
+def renewable_ramps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone: hour-to-hour ramps of renewable generation (on-the-hour readings)."""
+    return ramp_summary(Chain(spark, tables_dir).renewable_share)
