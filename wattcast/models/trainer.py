@@ -183,7 +183,7 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, spe
     shapes = net.init(np.random.default_rng(settings.seed))
     theta = nn.flatten(shapes)
     m, v, t = np.zeros_like(theta), np.zeros_like(theta), 0
-    best, best_epoch, best_theta, waited = math.inf, 0, theta.copy(), 0
+    stopper, best_theta = EarlyStopping(settings.patience, settings.min_delta), theta.copy()
     history = []
     try:
         for epoch in range(1, settings.epochs + 1):
@@ -201,16 +201,13 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, spe
             t += int(round(sum(wi * r["steps"] for wi, r in zip(w, res))))
             train_loss = sum(r["loss_sum"] for r in res) / n.sum()
             valid_loss = evaluate(spark, valid_p, spec, shapes, theta)
-            score = valid_loss if valid_loss is not None else train_loss
-            improved = score < best - settings.min_delta
+            improved = stopper.update(valid_loss if valid_loss is not None else train_loss)
             if improved:
-                best, best_epoch, best_theta, waited = score, epoch, theta.copy(), 0
-            else:
-                waited += 1
+                best_theta = theta.copy()
             history.append({"epoch": epoch, "train_loss": float(train_loss),
                             "valid_loss": None if valid_loss is None else float(valid_loss),
-                            "improved": bool(improved), "best_epoch": best_epoch})
-            if waited >= settings.patience:
+                            "improved": bool(improved), "best_epoch": stopper.best_epoch})
+            if stopper.should_stop:
                 break
     finally:
         train_p.unpersist()
@@ -218,17 +215,36 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, spe
     return TrainResult(nn.unflatten(best_theta, shapes), history)
 
 
-def early_stopping(valid_losses, patience: int, min_delta: float) -> list[dict]:
-    """The stopping decisions for a given sequence of validation losses."""
-    best, best_epoch, waited, out = math.inf, 0, 0, []
-    for epoch, loss in enumerate(valid_losses, start=1):
-        improved = loss < best - min_delta
+class EarlyStopping:
+    """An epoch improves when its loss is below the best so far minus ``min_delta``;
+    stop after ``patience`` epochs in a row without improvement."""
+
+    def __init__(self, patience: int, min_delta: float):
+        self.patience, self.min_delta = patience, min_delta
+        self.best, self.best_epoch, self.epoch, self.waited = math.inf, 0, 0, 0
+
+    def update(self, loss: float) -> bool:
+        self.epoch += 1
+        improved = loss < self.best - self.min_delta
         if improved:
-            best, best_epoch, waited = loss, epoch, 0
+            self.best, self.best_epoch, self.waited = loss, self.epoch, 0
         else:
-            waited += 1
-        out.append({"epoch": epoch, "valid_loss": loss, "improved": improved, "best_epoch": best_epoch})
-        if waited >= patience:
+            self.waited += 1
+        return improved
+
+    @property
+    def should_stop(self) -> bool:
+        return self.waited >= self.patience
+
+
+def early_stopping(valid_losses, patience: int, min_delta: float) -> list[dict]:
+    """The stopping decisions for a given sequence of validation losses."""
+    stopper, out = EarlyStopping(patience, min_delta), []
+    for loss in valid_losses:
+        improved = stopper.update(loss)
+        out.append({"epoch": stopper.epoch, "valid_loss": loss, "improved": improved,
+                    "best_epoch": stopper.best_epoch})
+        if stopper.should_stop:
             break
     return out
 
