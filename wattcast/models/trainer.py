@@ -8,7 +8,9 @@ them weighted by row counts (federated averaging, McMahan et al. 2017). With
 one partition this is ordinary mini-batch training. Only weights and
 statistics reach the driver -- never training rows.
 
-Validation loss is a second job per epoch with dropout off. Early stopping:
+Validation rides along: in each epoch's job the validation partitions score
+the incoming weights (dropout off), which are the previous epoch's result, so
+an epoch costs one job. Early stopping:
 an epoch improves when its validation loss is below the best so far minus
 ``min_delta``; training stops after ``patience`` epochs in a row without
 improvement, and the weights of the last improving epoch are kept.
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 from wattcast.models import nn
 
 _SHIPPED: set[str] = set()
-STATE_SCHEMA = "n long, loss_sum double, steps long, theta binary, m binary, v binary"
+STATE_SCHEMA = "kind long, n long, loss_sum double, steps long, theta binary, m binary, v binary"
 EVAL_SCHEMA = "n long, loss_sum double"
 
 
@@ -90,8 +92,8 @@ class TrainResult:
     history: list[dict] = field(default_factory=list)
 
 
-def _arrays(batches):
-    xs, ys = [], []
+def _arrays(batches, with_part: bool = False):
+    xs, ys, parts = [], [], []
     for rb in batches:
         if rb.num_rows == 0:
             continue
@@ -99,20 +101,42 @@ def _arrays(batches):
         y = rb.column("y").flatten().to_numpy(zero_copy_only=False)
         xs.append(x.reshape(rb.num_rows, -1).astype(float))
         ys.append(y.reshape(rb.num_rows, -1).astype(float))
+        if with_part:
+            parts.append(rb.column("part").to_numpy())
     if not xs:
-        return None, None
+        return (None, None, None) if with_part else (None, None)
+    if with_part:
+        return np.vstack(xs), np.vstack(ys), np.concatenate(parts)
     return np.vstack(xs), np.vstack(ys)
 
 
 def _epoch_task(spec: NetSpec, shapes, state_bc, epoch: int, settings: TrainSettings):
+    """Training partitions run an epoch of Adam; validation partitions score the incoming weights."""
     def run(batches):
         from pyspark import TaskContext
 
-        x, y = _arrays(batches)
+        x, y, part = _arrays(batches, with_part=True)
         if x is None:
             return
         state = state_bc.value
         net = spec.network()
+        valid = part == 1
+        if valid.any() and state["evaluate"]:
+            params = nn.unflatten(state["theta"], shapes)
+            total = 0.0
+            xv, yv = x[valid], y[valid]
+            for start in range(0, len(xv), 4096):
+                out, _ = net.forward(params, xv[start:start + 4096], None)
+                yb = yv[start:start + 4096]
+                loss, _ = spec.loss(out, yb, ~np.isnan(yb))
+                total += loss * len(yb)
+            yield pa.RecordBatch.from_pydict({
+                "kind": [1], "n": [len(xv)], "loss_sum": [total], "steps": [0],
+                "theta": [b""], "m": [b""], "v": [b""]})
+        train_rows = ~valid
+        if not train_rows.any():
+            return
+        x, y = x[train_rows], y[train_rows]
         theta, m, v, t = state["theta"].copy(), state["m"].copy(), state["v"].copy(), state["t"]
         pid = TaskContext.get().partitionId()
         rng = np.random.default_rng([settings.seed, epoch, pid])
@@ -129,7 +153,7 @@ def _epoch_task(spec: NetSpec, shapes, state_bc, epoch: int, settings: TrainSett
             theta, m, v = nn.adam_step(theta, grad, m, v, t + steps, settings.lr)
             loss_sum += loss * len(idx)
         yield pa.RecordBatch.from_pydict({
-            "n": [len(x)], "loss_sum": [loss_sum], "steps": [steps],
+            "kind": [0], "n": [len(x)], "loss_sum": [loss_sum], "steps": [steps],
             "theta": [theta.tobytes()], "m": [m.tobytes()], "v": [v.tobytes()]})
     return run
 
@@ -156,7 +180,7 @@ def layout(rows: DataFrame, key: list[str], settings: TrainSettings, n_rows: int
     parts = max(1, min(rows.sparkSession.sparkContext.defaultParallelism,
                        math.ceil(n_rows / settings.rows_per_partition)))
     return (rows.repartition(parts, *key).sortWithinPartitions(*key)
-                .select("x", "y").persist(StorageLevel.MEMORY_AND_DISK))
+                .select("x", "y", "part").persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def evaluate(spark: SparkSession, rows: DataFrame, spec: NetSpec, shapes, theta) -> float | None:
@@ -177,38 +201,54 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, spe
     n_train = train_rows.count()
     if n_train == 0:
         raise ValueError("no training rows")
-    train_p = layout(train_rows, key, settings, n_train)
-    valid_p = layout(valid_rows, key, settings, max(valid_rows.count(), 1))
+    train_p = layout(train_rows.withColumn("part", F.lit(0)), key, settings, n_train)
+    valid_p = layout(valid_rows.withColumn("part", F.lit(1)), key, settings,
+                     max(valid_rows.count(), 1))
+    both = train_p.unionByName(valid_p)
     net = spec.network()
     shapes = net.init(np.random.default_rng(settings.seed))
     theta = nn.flatten(shapes)
     m, v, t = np.zeros_like(theta), np.zeros_like(theta), 0
     stopper, best_theta = EarlyStopping(settings.patience, settings.min_delta), theta.copy()
-    history = []
+    history: list[dict] = []
+    pending = None  # (epoch, train loss, weights) waiting for their validation loss
+
+    def settle(valid_loss):
+        nonlocal best_theta
+        epoch_no, train_loss, weights = pending
+        improved = stopper.update(valid_loss if valid_loss is not None else train_loss)
+        if improved:
+            best_theta = weights
+        history.append({"epoch": epoch_no, "train_loss": float(train_loss),
+                        "valid_loss": None if valid_loss is None else float(valid_loss),
+                        "improved": bool(improved), "best_epoch": stopper.best_epoch})
+
     try:
         for epoch in range(1, settings.epochs + 1):
-            bc = spark.sparkContext.broadcast({"theta": theta, "m": m, "v": v, "t": t})
+            bc = spark.sparkContext.broadcast({"theta": theta, "m": m, "v": v, "t": t,
+                                               "evaluate": pending is not None})
             try:
-                res = train_p.mapInArrow(_epoch_task(spec, shapes, bc, epoch, settings),
-                                         STATE_SCHEMA).collect()
+                res = both.mapInArrow(_epoch_task(spec, shapes, bc, epoch, settings),
+                                      STATE_SCHEMA).collect()
             finally:
                 bc.unpersist()
-            n = np.array([r["n"] for r in res], dtype=float)
+            if pending is not None:
+                scored = [r for r in res if r["kind"] == 1]
+                n_valid = sum(r["n"] for r in scored)
+                settle(sum(r["loss_sum"] for r in scored) / n_valid if n_valid else None)
+                pending = None
+                if stopper.should_stop:
+                    break
+            trained = [r for r in res if r["kind"] == 0]
+            n = np.array([r["n"] for r in trained], dtype=float)
             w = n / n.sum()
-            theta = sum(wi * np.frombuffer(r["theta"]) for wi, r in zip(w, res))
-            m = sum(wi * np.frombuffer(r["m"]) for wi, r in zip(w, res))
-            v = sum(wi * np.frombuffer(r["v"]) for wi, r in zip(w, res))
-            t += int(round(sum(wi * r["steps"] for wi, r in zip(w, res))))
-            train_loss = sum(r["loss_sum"] for r in res) / n.sum()
-            valid_loss = evaluate(spark, valid_p, spec, shapes, theta)
-            improved = stopper.update(valid_loss if valid_loss is not None else train_loss)
-            if improved:
-                best_theta = theta.copy()
-            history.append({"epoch": epoch, "train_loss": float(train_loss),
-                            "valid_loss": None if valid_loss is None else float(valid_loss),
-                            "improved": bool(improved), "best_epoch": stopper.best_epoch})
-            if stopper.should_stop:
-                break
+            theta = sum(wi * np.frombuffer(r["theta"]) for wi, r in zip(w, trained))
+            m = sum(wi * np.frombuffer(r["m"]) for wi, r in zip(w, trained))
+            v = sum(wi * np.frombuffer(r["v"]) for wi, r in zip(w, trained))
+            t += int(round(sum(wi * r["steps"] for wi, r in zip(w, trained))))
+            pending = (epoch, sum(r["loss_sum"] for r in trained) / n.sum(), theta.copy())
+        if pending is not None:
+            settle(evaluate(spark, valid_p, spec, shapes, theta))
     finally:
         train_p.unpersist()
         valid_p.unpersist()
