@@ -18,6 +18,7 @@ from wattcast.operators import features as feat
 from wattcast.operators import metrics as met
 from wattcast.operators import quantiles as qt
 from wattcast.operators.cadence import cadence_audit
+from wattcast.operators.capacity import assert_unique_snapshots
 from wattcast.operators.ramps import ramp_summary
 from wattcast.operators.views import ledger_with_actuals as join_ledger
 from wattcast.plans.chain import Chain
@@ -158,3 +159,10 @@ def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def renewable_ramps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone: hour-to-hour ramps of renewable generation (on-the-hour readings)."""
     return ramp_summary(Chain(spark, tables_dir).renewable_share)
+
+
+def ledger_from_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MW ledger rows built from the saved capacity-factor predictions and installed capacity."""
+    chain = Chain(spark, tables_dir)
+    assert_unique_snapshots(chain.capacity_years)
+    return led.predictions_to_ledger(chain.landed.model_predictions, chain.capacity_years)
