@@ -13,6 +13,7 @@ a document longer than a sequence fills whole sequences first.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -92,16 +93,33 @@ class Packer:
 
 
 def word_ids(tokenizer) -> WordCache:
-    """Ids of words parted by ASCII white space, which this tokenizer drops between words."""
-    return WordCache(lambda word: np.array(tokenizer.encode(word.decode("utf-8", "surrogatepass"),
-                                                            add_special_tokens=False).ids, "<u4").tobytes())
+    """Ids of words parted by ASCII white space, which this tokenizer drops between words.
+
+    Punctuation after a letter is a piece of its own, so the two are looked up apart.
+    """
+    ending = re.compile(rb"(.*[A-Za-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL).fullmatch
+
+    def encode(word: bytes) -> bytes:
+        if parts := ending(word):
+            return cache[parts[1]] + cache[parts[2]]
+        return np.array(tokenizer.encode(word.decode("utf-8", "surrogatepass"), add_special_tokens=False).ids,
+                        "<u4").tobytes()
+
+    cache = WordCache(encode, limit=600_000)
+    return cache
+
+
+def words_of(text: str) -> list[bytes]:
+    """Words in lower case, as this tokenizer reads them; special tokens' strings keep theirs."""
+    raw = text.encode("utf-8", "surrogatepass")
+    return raw.split() if b"<|" in raw else raw.lower().split()
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text",
          size: int = 4096, windows: int = 64, least_cut: int = 16) -> DataFrame:
     """Pieces of every document and their places in sequences of at most ``size`` ids.
 
-    The tokenizer must drop white space, so that words can be encoded one by one.
+    The tokenizer must drop white space and case, so that words can be encoded one by one.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -128,8 +146,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id",
             schema = schema or pa.schema([("key", batch.schema.field("key").type), *[
                 (c.split()[0], pa.int64()) for c in PIECES.split(",")]])
             for doc, content in zip(batch.column("key").to_pylist(), batch.column("text"), strict=True):
-                words = content.as_py().encode("utf-8", "surrogatepass").split()
-                packer.add(doc, b"".join([*map(ids, words), end]))
+                packer.add(doc, b"".join([*map(ids, words_of(content.as_py())), end]))
                 if len(packer.done) >= 10_000:
                     yield out()
         packer.finish()
