@@ -23,7 +23,7 @@ import hashlib
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from wattcast.llm.text import prepare
 from wattcast.llm.token_counts import SPLIT, recent_characters
 
-SLOTS = 1 << 16
+SLOTS = 1 << 14
 # Pieces up to this many bytes keep their cuts in one 64-bit number.
 SHORT = 62
 
@@ -67,22 +67,27 @@ def check_ranks(ranks: dict[bytes, int]) -> None:
 
 
 class Ranks:
-    """The rank map as a literal: slots by checksum, each a small map from token to rank.
+    """The rank map: slots by checksum, each a small map from token to rank.
 
     Bytes are written as the characters U+0000 to U+00FF, so that pieces are strings.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, slots: Column, longest: int):
+        self.slots, self.longest = slots, longest
+
+    @staticmethod
+    def bind(ranks: dict[bytes, int], build: Callable[[Ranks], Column]) -> Column:
+        """What ``build`` returns for the map as a literal, which then stands once in the plan."""
         slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
         for token, rank in ranks.items():
             name = token.decode("latin-1")
             slots[zlib.crc32(name.encode()) % SLOTS][name] = rank
-        self.longest = max(map(len, ranks))
-        self.literal = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+        literal, longest = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>"), max(map(len, ranks))
+        return F.get(F.transform(F.array(literal), lambda table: build(Ranks(table, longest))), F.lit(0))
 
     def of(self, token: Column) -> Column:
         """A token's rank, or NULL."""
-        return F.get(self.literal, (F.crc32(token.cast("binary")) % SLOTS).cast("int"))[token]
+        return F.get(self.slots, (F.crc32(token.cast("binary")) % SLOTS).cast("int"))[token]
 
 
 def merged(piece: Column, ranks: Ranks) -> Column:
@@ -160,9 +165,9 @@ def merge_piece(piece: Column, ranks: Ranks) -> Column:
 class Splitter:
     """Pieces of a text as the tokenizer library parts it."""
 
-    def __init__(self, unknown: str):
+    def __init__(self, recent: str, unknown: str):
         self.find = regex.compile(SPLIT).findall
-        self.recent = regex.compile(recent_characters()).search
+        self.recent = regex.compile(recent).search
         letter, digit = (rf"[\p{{{c}}}--[{unknown}]]" if unknown else rf"\p{{{c}}}" for c in "LN")
         self.exact = regex.compile("(?V1)" + SPLIT.replace(r"\p{L}", letter).replace(r"\p{N}", digit)).findall
 
@@ -182,11 +187,11 @@ def unknown_characters() -> str:
     return "".join(c for c in map(chr, range(0x80, 0x110000)) if recent.match(c) and not known.encode_ordinary(c))
 
 
-def frequent_pieces(texts: DataFrame, unknown: str, most: int) -> DataFrame:
+def frequent_pieces(texts: DataFrame, classes: tuple[str, str], most: int) -> DataFrame:
     """The ``most`` frequent pieces of column ``text``, counted over all rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = Splitter(unknown), Counter()
+        split, counts = Splitter(*classes), Counter()
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([p.encode().decode("latin-1") for p in counts], pa.string()),
@@ -216,21 +221,21 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     prepare(spark)
     table = read_ranks(ranks_path)
     check_ranks(table)
-    ranks, unknown = Ranks(table), unknown_characters()
+    classes = recent_characters(), unknown_characters()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    pieces = frequent_pieces(rows, unknown, frequent).repartition(spark.sparkContext.defaultParallelism * 4)
-    known = pieces.select("piece", merge_piece(F.col("piece"), ranks).alias("ids")).toArrow()
+    pieces = frequent_pieces(rows, classes, frequent).repartition(spark.sparkContext.defaultParallelism * 4)
+    known = pieces.select("piece", Ranks.bind(table, lambda ranks: merge_piece(F.col("piece"), ranks)).alias("ids")).toArrow()
     ids = known["ids"].combine_chunks()
     shared = spark.sparkContext.broadcast((known["piece"].to_pylist(), ids.flatten().to_numpy().astype("<i4").tobytes(),
-                                           np.diff(ids.offsets.to_numpy()).astype(np.int32), unknown))
+                                           np.diff(ids.offsets.to_numpy()).astype(np.int32), classes))
     del known, ids
     kind = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, raw, sizes, unknown = shared.value
+        names, raw, sizes, classes = shared.value
         ends = np.cumsum(sizes) * 4
         known = {n.encode("latin-1").decode(): raw[e - 4 * s:e] for n, s, e in zip(names, sizes, ends, strict=True)}
-        split = Splitter(unknown)
+        split = Splitter(*classes)
 
         class Found(dict):
             def __missing__(self, piece: str) -> bytes:
@@ -251,7 +256,7 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
 
     looked_up = rows.mapInArrow(run, f"key {kind}, known array<int>, rest array<string>")
     return looked_up.select(F.col("key").alias(key), "known",
-                            F.transform("rest", lambda p: merge_piece(p, ranks)).alias("merged"))
+                            Ranks.bind(table, lambda ranks: F.transform("rest", lambda p: merge_piece(p, ranks))).alias("merged"))
 
 
 def whole(known: np.ndarray, merged_ids: list[np.ndarray]) -> np.ndarray:

@@ -95,9 +95,10 @@ class Packer:
 def word_ids(tokenizer) -> WordCache:
     """Ids of words parted by ASCII white space, which this tokenizer drops between words.
 
-    Punctuation after a letter is a piece of its own, so the two are looked up apart.
+    Punctuation after a letter is a piece of its own, so the two are looked up apart,
+    except in what may be a special token's string.
     """
-    ending = re.compile(rb"(.*[A-Za-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL).fullmatch
+    ending = re.compile(rb"([^|]*[A-Za-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL).fullmatch
 
     def encode(word: bytes) -> bytes:
         if parts := ending(word):

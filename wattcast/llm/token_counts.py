@@ -82,14 +82,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
-    shared = spark.sparkContext.broadcast((definition, whole_tokens(definition)))
+    shared = spark.sparkContext.broadcast((definition, whole_tokens(definition), recent_characters()))
 
     def start():
         from tokenizers import Tokenizer
 
-        definition, single = shared.value
+        definition, single, recent = shared.value
         tokenizer, find = Tokenizer.from_str(definition), regex.compile(SPLIT).findall
-        unsettled = regex.compile(recent_characters()).search
+        unsettled = regex.compile(recent).search
         one = dict.fromkeys(single, 1)
 
         def merged(piece: str) -> int:

@@ -128,7 +128,7 @@ def fit(texts: list[str], labels: list[int], steps: int = 60, most_chains: int =
     kept = without_copies(texts)
     texts, toxic = [texts[i] for i in kept], np.array(labels, int)[kept]
     if not 0 < toxic.sum() < len(toxic):
-        return Tagger({}, -30.0, np.zeros((2, 2)), 0.0, np.inf)
+        return Tagger({}, -30.0, np.zeros((2, 2)), 1.0, 100.0)
     words = [WORD.findall(t) for t in texts]
     marked = evidence(words, toxic)
     lengths = np.array([len(w) for w in words])
@@ -203,7 +203,8 @@ def expected_toxic(texts: list[str], emission, moves: np.ndarray) -> tuple[np.nd
     probability = np.concatenate([marginals(part, moves)[0].ravel() for part in
                                   np.array_split(cells.reshape(n, CHAIN), -(-n // 4096))])[places]
     ends = np.cumsum(lengths)
-    sums = np.concatenate([[0.0], np.cumsum(probability)])
+    # Tokens that are hardly toxic don't add up, however long the text is.
+    sums = np.concatenate([[0.0], np.cumsum(np.where(probability > 0.2, probability, 0))])
     return np.maximum(sums[ends] - sums[ends - lengths], 0), probability, lengths
 
 
