@@ -69,7 +69,7 @@ def local_year(ts: Column | str, zone: str = CET) -> Column:
 def wall_clock_ntz(wall_micros: Column) -> Column:
     """A ``timestamp_ntz`` showing the given wall-clock microseconds."""
     secs = (wall_micros / F.lit(1_000_000)).cast("decimal(18,6)")
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), secs)
 
 
@@ -101,6 +101,13 @@ def utc_instant(value: dt.datetime | dt.date | str) -> dt.datetime:
     return value.astimezone(UTC)
 
 
+def whole_hours(start: dt.datetime, end: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
+    """The range widened to full hours, so that hourly means inside it are complete."""
+    hour = dt.timedelta(hours=1)
+    first, last = (t.replace(minute=0, second=0, microsecond=0) for t in (start, end))
+    return first, last if last == end else last + hour
+
+
 def local_midnight_utc(day: dt.date | str, zone: str = CET) -> dt.datetime:
     """The UTC instant of local midnight starting ``day`` in ``zone``."""
     if isinstance(day, str):

@@ -113,14 +113,15 @@ class MLP:
 
 # ---- encoder --------------------------------------------------------------------
 def positional_table(length: int, width: int, base: float = 10000.0) -> np.ndarray:
-    """P[k, 2i] = sin(k / base^(2i/width)), P[k, 2i+1] = cos(...); an odd last column stays 0."""
-    table = np.zeros((length, width))
-    for k in range(length):
-        for i in range(width // 2):
-            angle = k / base ** (2 * i / width)
-            table[k, 2 * i] = math.sin(angle)
-            table[k, 2 * i + 1] = math.cos(angle)
-    return table
+    """Sinusoidal position encoding, one row per position.
+
+    Each pair of columns holds the sine and cosine of the position times one of
+    ``width // 2`` frequencies, which fall geometrically from 1 towards 1/base.
+    """
+    frequencies = np.power(base, -np.arange(0, width - 1, 2) / width)
+    phases = np.arange(length)[:, None] * frequencies
+    waves = np.stack([np.sin(phases), np.cos(phases)], axis=2).reshape(length, -1)
+    return np.pad(waves, ((0, 0), (0, width - waves.shape[1])))
 
 
 def _layer_norm(x, gamma, beta):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.functions import timeutil as tu
+from wattcast.functions import calendar
 from wattcast.operators import features as feat
 from wattcast.operators import scaling
 from wattcast.operators.sequences import number_rows, sequences as build_sequences
@@ -92,6 +93,14 @@ def sequences(spark: SparkSession, tables_dir: str, w: int = 24) -> DataFrame:
     return samples.select("country_code", "split", "hourly", "inputs", "targets")
 
 
+def positional_encoding(spark: SparkSession, tables_dir: str, w: int = 24) -> DataFrame:
+    """Sequence samples with the sine and cosine encoding of each hour's place added to its features."""
+    samples = sequences(spark, tables_dir, w)
+    places = calendar.positional_encoding(w, len(FEATURES))
+    encoded = F.zip_with("inputs", places, lambda row, place: F.zip_with(row, place, lambda x, p: x + p))
+    return samples.select("country_code", "split", "hourly", encoded.alias("encoded"))
+
+
 def sequence_timestamps(spark: SparkSession, tables_dir: str, w: int = 24) -> DataFrame:
     numbered = number_rows(prepare(spark, tables_dir).rows)
     return numbered.where(F.col("position") > w).select(

@@ -1,12 +1,6 @@
 -- uses: load_normalize, generation_normalize, capacity_normalize, flows_normalize
--- Rows written per table and zone for local (CET) dates 2020-01-01 to 2025-01-01.
-WITH r AS (SELECT timezone('UTC', timezone('Europe/Berlin', TIMESTAMP '2020-01-01 00:00:00')) AS lo,
-                  timezone('UTC', timezone('Europe/Berlin', TIMESTAMP '2025-01-01 00:00:00')) AS hi)
-SELECT 'load' AS table_name, country_code, count(*) AS n_rows FROM load_normalize, r
-WHERE time_stamp >= lo AND time_stamp < hi GROUP BY country_code
-UNION ALL SELECT 'generation', country_code, count(*) FROM generation_normalize, r
-WHERE time_stamp >= lo AND time_stamp < hi GROUP BY country_code
-UNION ALL SELECT 'capacity', country_code, count(*) FROM capacity_normalize, r
-WHERE time_stamp >= lo AND time_stamp < hi GROUP BY country_code
-UNION ALL SELECT 'flows', from_zone, count(*) FROM flows_normalize, r
-WHERE time_stamp >= lo AND time_stamp < hi GROUP BY from_zone
+-- Rows written per table and zone when no dates are given.
+SELECT 'load' AS table_name, country_code, count(*) AS n_rows FROM load_normalize GROUP BY country_code
+UNION ALL SELECT 'generation', country_code, count(*) FROM generation_normalize GROUP BY country_code
+UNION ALL SELECT 'capacity', country_code, count(*) FROM capacity_normalize GROUP BY country_code
+UNION ALL SELECT 'flows', from_zone, count(*) FROM flows_normalize GROUP BY from_zone

@@ -48,8 +48,8 @@ def store_load(spark: SparkSession, tables_dir: str, path: str) -> None:
 def reload_year(spark: SparkSession, tables_dir: str, path: str, year: int) -> None:
     """Replace partition ``year`` of the stored load table; other years are untouched."""
     rows = market.load_normalize(Landed(spark, tables_dir).grid_load, tu.year_bounds_utc(year, year))
-    store.overwrite_partitions(store.with_utc_year(store.by_name(rows, schemas.ENTSO_E_LOAD)),
-                               path, ["year"])
+    # The partition's folder is written by name, so a year that the source no longer has becomes empty.
+    store.overwrite_table(store.by_name(rows, schemas.ENTSO_E_LOAD), f"{path}/year={year}")
 
 
 def year_reload(spark: SparkSession, tables_dir: str, year: int = 2024,
@@ -75,14 +75,14 @@ def predictions_catalog(spark: SparkSession, tables_dir: str, models: Sequence[s
     return store.load_predictions(spark, path, models)
 
 
-def market_ingest(spark: SparkSession, tables_dir: str, start_date: str = "2020-01-01",
-                  end_date: str = "2025-01-01", zones: Sequence[str] | None = None,
+def market_ingest(spark: SparkSession, tables_dir: str, start_date: str | None = None,
+                  end_date: str | None = None, zones: Sequence[str] | None = None,
                   location: str | None = None) -> DataFrame:
     """Normalise and append the four market tables for a local (CET) date range.
 
-    Returns the rows written per (table, zone).
+    A missing date leaves that side of the range open. Returns the rows written per (table, zone).
     """
-    start, end = dt.date.fromisoformat(str(start_date)), dt.date.fromisoformat(str(end_date))
+    start, end = dt.date.fromisoformat(str(start_date or "1900-01-01")), dt.date.fromisoformat(str(end_date or "9999-01-01"))
     if start >= end:
         raise ValueError(f"empty or reversed date range: {start_date} .. {end_date}")
     rng = (tu.local_midnight_utc(start), tu.local_midnight_utc(end))
@@ -95,10 +95,11 @@ def market_ingest(spark: SparkSession, tables_dir: str, start_date: str = "2020-
         "capacity": (frames["capacity"], schemas.ENTSO_E_CAPACITY, "country_code"),
         "flows": (frames["flows"], schemas.ENTSO_E_FLOWS, "from_zone"),
     }
-    counts = []
+    counts, cached = [], []
     for name, (df, schema, zone_col) in tables.items():
         rows = store.by_name(df, schema).persist(StorageLevel.MEMORY_AND_DISK)
         store.append_by_name(rows, f"{root}/{name}", schema)
+        cached.append(rows)
         counts.append(rows.groupBy(F.col(zone_col).alias("country_code")).agg(
             F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"),
                                                        "country_code", "n_rows"))
@@ -106,8 +107,8 @@ def market_ingest(spark: SparkSession, tables_dir: str, start_date: str = "2020-
     for c in counts[1:]:
         report = report.unionByName(c)
     report.write.mode("overwrite").parquet(f"{root}/_report")
-    for _, (df, _, _) in tables.items():
-        df.unpersist()
+    for rows in cached:
+        rows.unpersist()
     return spark.read.parquet(f"{root}/_report")
 
 

@@ -118,7 +118,7 @@ def time_window(spark: SparkSession, tables_dir: str,
                 start: dt.datetime | str = "2024-03-01T00:00:00",
                 end: dt.datetime | str = "2024-04-01T00:00:00") -> DataFrame:
     rng = (tu.utc_instant(start), tu.utc_instant(end))
-    chain = Chain(spark, tables_dir, time_range=rng if rng[0] < rng[1] else None)
+    chain = Chain(spark, tables_dir, time_range=tu.whole_hours(*rng) if rng[0] < rng[1] else None)
     rows = feat.time_window(chain.forecast_features, *rng)
     return rows.select("hourly", "country_code", "net_balance", "renewable_share_percent")
 

@@ -39,9 +39,9 @@ def batch_report(rows: DataFrame, stored_keys: DataFrame | None = None) -> DataF
         per_key = per_key.join(stored, LEDGER_KEY, "left")
     else:
         per_key = per_key.withColumn("_stored", F.lit(False))
-    repeated = F.when(F.col("n") > 1, F.col("n")).otherwise(F.lit(0))
-    already = F.when(F.coalesce(F.col("_stored"), F.lit(False)), F.col("n")).otherwise(F.lit(0))
-    per_key = per_key.withColumn("violations", F.col("rule_violations") + repeated + already)
+    # A row whose key is both repeated and stored counts once.
+    taken = (F.col("n") > 1) | F.coalesce(F.col("_stored"), F.lit(False))
+    per_key = per_key.withColumn("violations", F.col("rule_violations") + F.when(taken, F.col("n")).otherwise(F.lit(0)))
     report = per_key.groupBy(*BATCH).agg(F.sum("n").alias("n_rows"),
                                          F.sum("violations").alias("n_violations"))
     return report.select(*BATCH, F.col("n_rows").cast("long"),
