@@ -80,17 +80,14 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         body = {"intercept": self.intercept, "coef": self.coef, "name": self.name,
-                "scaler": {"columns": list(self.scaler.columns), "mean": list(self.scaler.mean),
-                           "scale": list(self.scaler.scale)}}
+                "scaler": self.scaler.to_dict()}
         spark.createDataFrame([(json.dumps(body),)], "model string").coalesce(1) \
             .write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         body = json.loads(spark.read.parquet(path).first()["model"])
-        sc = body["scaler"]
-        return cls(body["intercept"], body["coef"],
-                   Scaler(tuple(sc["columns"]), tuple(sc["mean"]), tuple(sc["scale"])), body["name"])
+        return cls(body["intercept"], body["coef"], Scaler.from_dict(body["scaler"]), body["name"])
 
 
 def fit(prepared: DataFrame, scaler: Scaler) -> LinearModel:

@@ -45,7 +45,8 @@ DEFAULTS = {"n_trees": 100, "learning_rate": 0.05, "max_depth": 5, "min_rows_per
             "max_bins": 32, "seed": 42}
 STATE = "t int, y double, x array<double>, f array<double>"
 MATERIALIZE_EVERY = 5
-DRIVER_REDUCE_PARTITIONS = 8
+# Rows that one task holds at once.
+ROWS_PER_PARTITION = 8192
 log = logging.getLogger(__name__)
 
 
@@ -141,7 +142,7 @@ def fit(spark: SparkSession, prepared: DataFrame, alphas=(0.1, 0.5, 0.9), **sett
     model = QuantileBoostModel(alphas, edges, base, lr, depth)
 
     n_rows = train.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / 8192)))
+    parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
     base_lit = F.array(*[F.lit(float(v)) for v in base])
     state = train.repartition(parts).select(
         "t", "y", "x", F.slice(base_lit, F.col("t") * n_alpha + 1, n_alpha).alias("f"))
@@ -150,9 +151,6 @@ def fit(spark: SparkSession, prepared: DataFrame, alphas=(0.1, 0.5, 0.9), **sett
     alpha_arr = np.array(alphas)
     edges_bc = spark.sparkContext.broadcast(edges)
     n_bins = max(len(e) for e in edges) + 1
-    # With few state partitions the partial histograms (partitions x histogram size, bounded)
-    # are summed on the driver; otherwise a grouped aggregate adds them up across the cluster.
-    sum_on_driver = parts <= DRIVER_REDUCE_PARTITIONS
     pending: list[Tree] = []
 
     for round_no in range(1, opts["n_trees"] + 1):
@@ -187,10 +185,8 @@ def fit(spark: SparkSession, prepared: DataFrame, alphas=(0.1, 0.5, 0.9), **sett
                     nz = np.nonzero(c)[0]
                     yield pa.RecordBatch.from_pydict({"idx": nz, "g": s[nz], "n": c[nz].astype(np.int64)})
 
-            partial = state.mapInArrow(hist, "idx long, g double, n long")
-            if not sum_on_driver:
-                partial = partial.groupBy("idx").agg(F.sum("g").alias("g"), F.sum("n").alias("n"))
-            hist_tbl = partial.toArrow()
+            hist_tbl = (state.mapInArrow(hist, "idx long, g double, n long").groupBy("idx")
+                        .agg(F.sum("g").alias("g"), F.sum("n").alias("n")).toArrow())
             split_bc.unpersist()
             if hist_tbl.num_rows == 0:
                 break

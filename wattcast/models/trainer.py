@@ -3,10 +3,14 @@
 Each epoch is one Spark job over the training rows: the current weights and
 Adam moments are broadcast, every partition runs seeded, shuffled mini-batch
 Adam over its own rows (``mapInArrow``, so rows cross to Python as Arrow
-batches) and returns its weights, moments and loss sums; the driver averages
-them weighted by row counts (federated averaging, McMahan et al. 2017). With
-one partition this is ordinary mini-batch training. Only weights and
-statistics reach the driver -- never training rows.
+batches), and the partitions' weights, moments and losses are averaged,
+weighted by row counts (federated averaging, McMahan et al. 2017). The averages
+are built on the executors, a bounded number of partitions to a task, so one
+row of state reaches the driver however many partitions there are.
+
+A partition holds about ``rows_per_partition`` rows at any data size, which
+bounds a task's memory. The layout follows from the row count and the row keys
+alone: the same rows give the same model on any number of cores.
 
 Validation rides along: in each epoch's job the validation partitions score
 the incoming weights (dropout off), which are the previous epoch's result, so
@@ -14,10 +18,6 @@ an epoch costs one job. Early stopping:
 an epoch improves when its validation loss is below the best so far minus
 ``min_delta``; training stops after ``patience`` epochs in a row without
 improvement, and the weights of the last improving epoch are kept.
-
-Partitions are fixed by hashing the row key and sorted within, so a run with
-the same seed and data repeats exactly; lost partitions are recomputed the
-same way.
 """
 
 from __future__ import annotations
@@ -37,8 +37,12 @@ from pyspark.sql import functions as F
 from wattcast.models import nn
 
 _SHIPPED: set[str] = set()
-STATE_SCHEMA = "kind long, n long, loss_sum double, steps long, theta binary, m binary, v binary"
-EVAL_SCHEMA = "n long, loss_sum double"
+STATE_SCHEMA = ("part long, n long, loss_sum double, steps long, valid_n long, valid_loss double, "
+                "theta binary, m binary, v binary")
+# Weights and moments, summed over rows in a state row; empty where no row was trained on.
+VECTORS = ("theta", "m", "v")
+# Partition results that one task adds up.
+FAN_IN = 32
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -92,7 +96,8 @@ class TrainResult:
     history: list[dict] = field(default_factory=list)
 
 
-def _arrays(batches, with_part: bool = False):
+def _arrays(batches):
+    """Inputs, targets and the validation mark of one partition's rows."""
     xs, ys, parts = [], [], []
     for rb in batches:
         if rb.num_rows == 0:
@@ -101,13 +106,15 @@ def _arrays(batches, with_part: bool = False):
         y = rb.column("y").flatten().to_numpy(zero_copy_only=False)
         xs.append(x.reshape(rb.num_rows, -1).astype(float))
         ys.append(y.reshape(rb.num_rows, -1).astype(float))
-        if with_part:
-            parts.append(rb.column("part").to_numpy())
+        parts.append(rb.column("part").to_numpy())
     if not xs:
-        return (None, None, None) if with_part else (None, None)
-    if with_part:
-        return np.vstack(xs), np.vstack(ys), np.concatenate(parts)
-    return np.vstack(xs), np.vstack(ys)
+        return None, None, None
+    return np.vstack(xs), np.vstack(ys), np.concatenate(parts) == 1
+
+
+def _state_row(row: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {k: [v.tobytes() if isinstance(v, np.ndarray) else v] for k, v in row.items()})
 
 
 def _epoch_task(spec: NetSpec, shapes, state_bc, epoch: int, settings: TrainSettings):
@@ -115,82 +122,74 @@ def _epoch_task(spec: NetSpec, shapes, state_bc, epoch: int, settings: TrainSett
     def run(batches):
         from pyspark import TaskContext
 
-        x, y, part = _arrays(batches, with_part=True)
+        x, y, valid = _arrays(batches)
         if x is None:
             return
-        state = state_bc.value
-        net = spec.network()
-        valid = part == 1
+        state, net = state_bc.value, spec.network()
+        pid = TaskContext.get().partitionId()
+        row = {"part": pid, "n": 0, "loss_sum": 0.0, "steps": 0, "valid_n": 0, "valid_loss": 0.0,
+               **dict.fromkeys(VECTORS, b"")}
         if valid.any() and state["evaluate"]:
             params = nn.unflatten(state["theta"], shapes)
-            total = 0.0
             xv, yv = x[valid], y[valid]
             for start in range(0, len(xv), 4096):
                 out, _ = net.forward(params, xv[start:start + 4096], None)
                 yb = yv[start:start + 4096]
                 loss, _ = spec.loss(out, yb, ~np.isnan(yb))
-                total += loss * len(yb)
-            yield pa.RecordBatch.from_pydict({
-                "kind": [1], "n": [len(xv)], "loss_sum": [total], "steps": [0],
-                "theta": [b""], "m": [b""], "v": [b""]})
-        train_rows = ~valid
-        if not train_rows.any():
-            return
-        x, y = x[train_rows], y[train_rows]
-        theta, m, v, t = state["theta"].copy(), state["m"].copy(), state["v"].copy(), state["t"]
-        pid = TaskContext.get().partitionId()
-        rng = np.random.default_rng([settings.seed, epoch, pid])
-        order = rng.permutation(len(x))
-        loss_sum, steps = 0.0, 0
-        for start in range(0, len(x), settings.batch_size):
-            idx = order[start:start + settings.batch_size]
-            xb, yb = x[idx], y[idx]
-            params = nn.unflatten(theta, shapes)
-            out, cache = net.forward(params, xb, rng)
-            loss, dout = spec.loss(out, yb, ~np.isnan(yb))
-            grad = nn.flatten(net.backward(params, cache, dout))
-            steps += 1
-            theta, m, v = nn.adam_step(theta, grad, m, v, t + steps, settings.lr)
-            loss_sum += loss * len(idx)
-        yield pa.RecordBatch.from_pydict({
-            "kind": [0], "n": [len(x)], "loss_sum": [loss_sum], "steps": [steps],
-            "theta": [theta.tobytes()], "m": [m.tobytes()], "v": [v.tobytes()]})
+                row["valid_loss"] += float(loss * len(yb))
+            row["valid_n"] = len(xv)
+        x, y = x[~valid], y[~valid]
+        if len(x):
+            theta, m, v, t = state["theta"].copy(), state["m"].copy(), state["v"].copy(), state["t"]
+            rng = np.random.default_rng([settings.seed, epoch, pid])
+            order = rng.permutation(len(x))
+            loss_sum, steps = 0.0, 0
+            for start in range(0, len(x), settings.batch_size):
+                idx = order[start:start + settings.batch_size]
+                xb, yb = x[idx], y[idx]
+                params = nn.unflatten(theta, shapes)
+                out, cache = net.forward(params, xb, rng)
+                loss, dout = spec.loss(out, yb, ~np.isnan(yb))
+                grad = nn.flatten(net.backward(params, cache, dout))
+                steps += 1
+                theta, m, v = nn.adam_step(theta, grad, m, v, t + steps, settings.lr)
+                loss_sum += float(loss * len(idx))
+            row |= {"n": len(x), "loss_sum": loss_sum, "steps": len(x) * steps,
+                    "theta": len(x) * theta, "m": len(x) * m, "v": len(x) * v}
+        yield _state_row(row)
     return run
 
 
-def _eval_task(spec: NetSpec, shapes, theta_bc):
-    def run(batches):
-        x, y = _arrays(batches)
-        if x is None:
-            return
-        net = spec.network()
-        params = nn.unflatten(theta_bc.value, shapes)
-        total = 0.0
-        for start in range(0, len(x), 4096):
-            out, _ = net.forward(params, x[start:start + 4096], None)
-            yb = y[start:start + 4096]
-            loss, _ = spec.loss(out, yb, ~np.isnan(yb))
-            total += loss * len(yb)
-        yield pa.RecordBatch.from_pydict({"n": [len(x)], "loss_sum": [total]})
-    return run
+def _sum_states(batches):
+    """The sums of a partition's state rows, added in the order of their parts."""
+    total = None
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
+            row |= {k: np.frombuffer(row[k]) if row[k] else None for k in VECTORS}
+            if total is None:
+                total = row
+                continue
+            for k, value in row.items():
+                if k != "part" and value is not None:
+                    total[k] = value if total[k] is None else total[k] + value
+    if total is not None:
+        yield _state_row({k: b"" if v is None else v for k, v in total.items()})
 
 
-def layout(rows: DataFrame, key: list[str], settings: TrainSettings, n_rows: int) -> DataFrame:
-    """Fixed, repeatable partitions: hash of the key, sorted within; kept in memory and disk."""
-    parts = max(1, min(rows.sparkSession.sparkContext.defaultParallelism,
-                       math.ceil(n_rows / settings.rows_per_partition)))
-    return (rows.repartition(parts, *key).sortWithinPartitions(*key)
-                .select("x", "y", "part").persist(StorageLevel.MEMORY_AND_DISK))
+def combined(states: DataFrame, parts: int) -> dict:
+    """One row with the sums over all ``parts`` partitions' states."""
+    while parts > 1:
+        parts = math.ceil(parts / FAN_IN)
+        states = states.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_sum_states, STATE_SCHEMA)
+    return states.collect()[0].asDict()
 
 
-def evaluate(spark: SparkSession, rows: DataFrame, spec: NetSpec, shapes, theta) -> float | None:
-    bc = spark.sparkContext.broadcast(theta)
-    try:
-        res = rows.mapInArrow(_eval_task(spec, shapes, bc), EVAL_SCHEMA).collect()
-    finally:
-        bc.unpersist()
-    n = sum(r["n"] for r in res)
-    return sum(r["loss_sum"] for r in res) / n if n else None
+def layout(rows: DataFrame, key: list[str], settings: TrainSettings) -> tuple[DataFrame, int]:
+    """Fixed, repeatable partitions (hash of the key, sorted within), kept in memory and disk, and their number."""
+    parts = max(1, math.ceil(rows.count() / settings.rows_per_partition))
+    return (rows.repartition(parts, *key).sortWithinPartitions(*key)
+                .select("x", "y", "part").persist(StorageLevel.MEMORY_AND_DISK)), parts
 
 
 def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, spec: NetSpec,
@@ -198,12 +197,10 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, spe
     """Train with early stopping; ``*_rows`` carry ``x`` (flat inputs) and ``y`` (targets)."""
     settings = settings or TrainSettings()
     ship_package(spark)
-    n_train = train_rows.count()
-    if n_train == 0:
+    if train_rows.isEmpty():
         raise ValueError("no training rows")
-    train_p = layout(train_rows.withColumn("part", F.lit(0)), key, settings, n_train)
-    valid_p = layout(valid_rows.withColumn("part", F.lit(1)), key, settings,
-                     max(valid_rows.count(), 1))
+    train_p, n_train = layout(train_rows.withColumn("part", F.lit(0)), key, settings)
+    valid_p, n_valid = layout(valid_rows.withColumn("part", F.lit(1)), key, settings)
     both = train_p.unionByName(valid_p)
     net = spec.network()
     shapes = net.init(np.random.default_rng(settings.seed))
@@ -223,32 +220,26 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, spe
                         "valid_loss": None if valid_loss is None else float(valid_loss),
                         "improved": bool(improved), "best_epoch": stopper.best_epoch})
 
+    def run(epoch: int) -> dict:
+        bc = spark.sparkContext.broadcast({"theta": theta, "m": m, "v": v, "t": t, "evaluate": pending is not None})
+        try:
+            return combined(both.mapInArrow(_epoch_task(spec, shapes, bc, epoch, settings), STATE_SCHEMA),
+                            n_train + n_valid)
+        finally:
+            bc.unpersist()
+
     try:
-        for epoch in range(1, settings.epochs + 1):
-            bc = spark.sparkContext.broadcast({"theta": theta, "m": m, "v": v, "t": t,
-                                               "evaluate": pending is not None})
-            try:
-                res = both.mapInArrow(_epoch_task(spec, shapes, bc, epoch, settings),
-                                      STATE_SCHEMA).collect()
-            finally:
-                bc.unpersist()
+        # One job more than epochs: the last one only scores the last epoch's weights.
+        for epoch in range(1, settings.epochs + 2):
+            sums = run(epoch)
             if pending is not None:
-                scored = [r for r in res if r["kind"] == 1]
-                n_valid = sum(r["n"] for r in scored)
-                settle(sum(r["loss_sum"] for r in scored) / n_valid if n_valid else None)
+                settle(sums["valid_loss"] / sums["valid_n"] if sums["valid_n"] else None)
                 pending = None
-                if stopper.should_stop:
-                    break
-            trained = [r for r in res if r["kind"] == 0]
-            n = np.array([r["n"] for r in trained], dtype=float)
-            w = n / n.sum()
-            theta = sum(wi * np.frombuffer(r["theta"]) for wi, r in zip(w, trained))
-            m = sum(wi * np.frombuffer(r["m"]) for wi, r in zip(w, trained))
-            v = sum(wi * np.frombuffer(r["v"]) for wi, r in zip(w, trained))
-            t += int(round(sum(wi * r["steps"] for wi, r in zip(w, trained))))
-            pending = (epoch, sum(r["loss_sum"] for r in trained) / n.sum(), theta.copy())
-        if pending is not None:
-            settle(evaluate(spark, valid_p, spec, shapes, theta))
+            if stopper.should_stop or epoch > settings.epochs:
+                break
+            theta, m, v = (np.frombuffer(sums[k]) / sums["n"] for k in VECTORS)
+            t += round(sums["steps"] / sums["n"])
+            pending = (epoch, sums["loss_sum"] / sums["n"], theta.copy())
     finally:
         train_p.unpersist()
         valid_p.unpersist()

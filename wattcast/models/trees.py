@@ -5,10 +5,16 @@ the rows where that target is present. The four fits are independent Spark
 jobs and are submitted from a small thread pool, so they share the cluster
 instead of queueing. MLlib bins continuous features (``maxBins``) and
 grows trees level by level from distributed histograms.
+
+MLlib samples rows by partition, so the rows are laid out by their key in
+partitions of a fixed size first: the same rows and seed give the same trees on
+any number of cores.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -18,7 +24,7 @@ from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, RandomFores
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.models.base import KEY, target_rows, usable
+from wattcast.models.base import KEY, long_predictions, target_rows, usable
 from wattcast.operators.scaling import Scaler
 from wattcast.schemas import FEATURES, TARGETS
 from wattcast.session import checkpoint_dir
@@ -29,6 +35,7 @@ BOOSTING_DEFAULTS = {"maxIter": 100, "stepSize": 0.05, "maxDepth": 5, "minInstan
                      "seed": 42, "lossType": "squared"}
 # Execution settings only (they do not change the fitted model's definition).
 EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
+ROWS_PER_PARTITION = 16_384
 
 KINDS = {
     "random_forest": (RandomForestRegressor, RandomForestRegressionModel, FOREST_DEFAULTS),
@@ -38,6 +45,8 @@ KINDS = {
 
 @dataclass
 class TreeModel:
+    """One fitted model per target index; a target without training rows has none and is predicted NULL."""
+
     kind: str
     models: dict[int, object]
     scaler: Scaler
@@ -49,25 +58,30 @@ class TreeModel:
 
     def predict(self, rows: DataFrame, keep=()) -> DataFrame:
         ready = usable(rows).select(*KEY, *keep, array_to_vector("features").alias("vec"))
-        parts = []
-        for t, model in self.models.items():
-            scored = model.setFeaturesCol("vec").setPredictionCol("_p").transform(ready)
-            parts.append(scored.select(*KEY, *keep, F.lit(TARGETS[t]).alias("target"),
-                                       self.scaler.inverse_value(TARGETS[t], F.col("_p")).alias("prediction")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select(F.lit(self.kind).alias("model"), *KEY, *keep, "target", "prediction")
-
-    def save(self, path: str) -> None:
+        for t, target in enumerate(TARGETS):
+            if t in self.models:
+                ready = self.models[t].setFeaturesCol("vec").setPredictionCol(f"_p{t}").transform(ready)
+            else:
+                ready = ready.withColumn(f"_p{t}", F.lit(None).cast("double"))
+        wide = ready.select(*KEY, *keep, *[
+            self.scaler.inverse_value(target, F.col(f"_p{t}")).alias(target) for t, target in enumerate(TARGETS)])
+        return long_predictions(wide, self.kind, keep=keep)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """The trees of each target, and the scaling statistics they were fitted with."""
         for t, model in self.models.items():
             model.write().overwrite().save(f"{path}/target={t}")
+        body = {"kind": self.kind, "targets": sorted(self.models), "settings": self.settings,
+                "scaler": self.scaler.to_dict()}
+        spark.createDataFrame([(json.dumps(body),)], "model string").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{path}/about")
 
     @classmethod
-    def load(cls, kind: str, path: str, scaler: Scaler) -> "TreeModel":
-        loader = KINDS[kind][1]
-        models = {t: loader.load(f"{path}/target={t}") for t in range(len(TARGETS))}
-        return cls(kind, models, scaler)
+    def load(cls, spark: SparkSession, path: str) -> "TreeModel":
+        body = json.loads(spark.read.parquet(f"{path}/about").first()["model"])
+        loader = KINDS[body["kind"]][1]
+        models = {t: loader.load(f"{path}/target={t}") for t in body["targets"]}
+        return cls(body["kind"], models, Scaler.from_dict(body["scaler"]), body["settings"])
 
 
 def fit(spark: SparkSession, prepared: DataFrame, scaler: Scaler, kind: str,
@@ -79,9 +93,11 @@ def fit(spark: SparkSession, prepared: DataFrame, scaler: Scaler, kind: str,
         params.setdefault("checkpointInterval", 10)
 
     def one(t: int):
-        data = target_rows(prepared, t).select(array_to_vector("features").alias("vec"), "label")
-        if not data.take(1):
+        rows = target_rows(prepared, t).select(*KEY, array_to_vector("features").alias("vec"), "label")
+        n_rows = rows.count()
+        if not n_rows:
             return t, None
+        data = rows.repartition(math.ceil(n_rows / ROWS_PER_PARTITION), *KEY).sortWithinPartitions(*KEY).drop(*KEY)
         est = estimator_cls(featuresCol="vec", labelCol="label", **EXECUTION, **params)
         return t, est.fit(data)
 

@@ -49,6 +49,17 @@ class Scaler:
         return cls(tuple(columns), tuple(by_name[c]["mean"] for c in columns),
                    tuple(by_name[c]["scale"] for c in columns))
 
+    def to_dict(self) -> dict:
+        return {"columns": list(self.columns), "mean": list(self.mean), "scale": list(self.scale)}
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "Scaler":
+        return cls(tuple(saved["columns"]), tuple(saved["mean"]), tuple(saved["scale"]))
+
+    def rescale(self, arr: Column, to: "Scaler") -> Column:
+        """Values scaled by these statistics, scaled by those of ``to`` instead."""
+        return to.transform(self.inverse(arr))
+
     def subset(self, columns: Sequence[str]) -> "Scaler":
         idx = [self.columns.index(c) for c in columns]
         return Scaler(tuple(columns), tuple(self.mean[i] for i in idx),

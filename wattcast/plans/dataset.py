@@ -45,6 +45,11 @@ class Prepared:
         return self.spark.read.parquet(f"{self.root}/prepared").select(
             *KEY, "split", "features", "targets")
 
+    def scaled_by(self, scaler: scaling.Scaler) -> DataFrame:
+        """The prepared rows with their features scaled by another table's statistics."""
+        features = self.scaler.subset(FEATURES).rescale(F.col("features"), scaler.subset(FEATURES))
+        return self.rows.withColumn("features", features)
+
     def split(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split") == name)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattcast.models import linear, quantile_boost, trees
 from wattcast.models.base import check_model_type, with_null_alpha
+from wattcast.plans import networks
 from wattcast.plans.dataset import Prepared, prepare
 from wattcast.operators import quantiles as qt
 from wattcast.schemas import TARGETS
@@ -31,11 +32,9 @@ def fit_model(spark: SparkSession, prepared: Prepared, model_type: str, settings
     return trees.fit(spark, prepared.rows, prepared.scaler, model_type, settings)
 
 
-def save_model(spark: SparkSession, model, path: str) -> None:
-    if isinstance(model, linear.LinearModel):
-        model.save(spark, path)
-    else:
-        model.save(path)
+def load_model(spark: SparkSession, model_type: str, path: str):
+    """A saved model with the scaling statistics it was fitted with."""
+    return (linear.LinearModel if model_type == "linear" else trees.TreeModel).load(spark, path)
 
 
 def forecast(spark: SparkSession, tables_dir: str, model_type: str, settings: dict | None = None,
@@ -45,7 +44,7 @@ def forecast(spark: SparkSession, tables_dir: str, model_type: str, settings: di
     root = (location or run_location(spark, model_type)).rstrip("/")
     prepared = prepare(spark, tables_dir, f"{root}/prepared")
     model = fit_model(spark, prepared, model_type, settings)
-    save_model(spark, model, f"{root}/model")
+    model.save(spark, f"{root}/model")
     preds = model.predict(prepared.split("test"))
     store.save_predictions(with_null_alpha(preds), f"{root}/predictions")
     return store.load_predictions(spark, f"{root}/predictions", [model.name]).select(*PREDICTION_COLUMNS)
@@ -72,15 +71,23 @@ def train_predict(spark: SparkSession, tables_dir: str, model_type: str = "linea
 
 def batch_score(spark: SparkSession, tables_dir: str, model_type: str = "linear",
                 model_path: str | None = None) -> DataFrame:
-    """Apply a fitted model (fitted here, or a saved linear model) to every usable prepared row."""
-    check_model_type(model_type)
+    """Apply a fitted model to every usable prepared row, without refitting a saved one.
+
+    ``model_type`` is linear, random_forest or gradient_boosting, or mlp or transformer with the
+    ``model_path`` of a saved network. Features are scaled by the statistics saved with the model.
+    """
     root = run_location(spark, "batch_score")
+    if model_path is not None and model_type in networks.POINT_NETWORKS:
+        return networks.score_saved(prepare(spark, tables_dir, f"{root}/prepared"), model_type, model_path)
+    check_model_type(model_type)
     prepared = prepare(spark, tables_dir, f"{root}/prepared")
+    rows = prepared.rows
     if model_path is not None:
-        model = linear.LinearModel.load(spark, model_path)
+        model = load_model(spark, model_type, model_path)
+        rows = prepared.scaled_by(model.scaler)
     else:
         model = fit_model(spark, prepared, model_type)
-    scored = model.predict(prepared.rows, keep=("split",))
+    scored = model.predict(rows, keep=("split",))
     return scored.select("model", "country_code", "hourly", "split", "target", "prediction")
 
 

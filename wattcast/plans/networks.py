@@ -12,16 +12,19 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.models.base import KEY, usable
+from wattcast.models.base import KEY, long_predictions, usable
 from wattcast.models.trainer import NetSpec, TrainSettings, predict, train
 from wattcast.operators import quantiles as qt
+from wattcast.operators.scaling import Scaler
 from wattcast.operators.sequences import sequences as build_sequences
 from wattcast.plans.dataset import Prepared, prepare
-from wattcast.schemas import TARGETS
+from wattcast.schemas import FEATURES, TARGETS
 from wattcast.session import run_location
 from wattcast.sources import store
 
 ALPHAS = (0.1, 0.5, 0.9)
+# Each point network, and whether it reads sequences.
+POINT_NETWORKS = {"mlp": (NetSpec("mlp", 4), False), "transformer": (NetSpec("encoder", 4), True)}
 
 
 def _any_target() -> F.Column:
@@ -35,13 +38,18 @@ def _flat_rows(prepared: Prepared, split: str) -> DataFrame:
     return rows.select(*KEY, F.col("features").alias("x"), F.col("targets").alias("y"))
 
 
-def _sequence_rows(prepared: Prepared, split: str, w: int = 24) -> DataFrame:
-    samples = build_sequences(prepared.rows.where(F.col("split") == split), w)
+def _sequence_inputs(rows: DataFrame, w: int = 24) -> DataFrame:
+    """Sequence samples without a missing input, with the flat inputs ``x``."""
+    samples = build_sequences(rows, w)
     ok = F.forall("inputs", lambda a: F.forall(a, lambda x: x.isNotNull() & ~F.isnan(x)))
-    samples = samples.where(ok)
+    return samples.where(ok).withColumn("x", F.flatten("inputs"))
+
+
+def _sequence_rows(prepared: Prepared, split: str) -> DataFrame:
+    samples = _sequence_inputs(prepared.rows.where(F.col("split") == split))
     if split != "test":
         samples = samples.where(F.forall("targets", lambda y: y.isNotNull() & ~F.isnan(y)))
-    return samples.select(*KEY, F.flatten("inputs").alias("x"), F.col("targets").alias("y"))
+    return samples.select(*KEY, "x", F.col("targets").alias("y"))
 
 
 def save_network(spark: SparkSession, path: str, name: str, params: dict, prepared: Prepared,
@@ -59,6 +67,19 @@ def load_weights(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
             for r in spark.read.parquet(f"{path}/weights").collect()}
 
 
+def score_saved(prepared: Prepared, name: str, path: str) -> DataFrame:
+    """Unscaled forecasts of a saved point network for every usable row (or sequence) of all splits."""
+    spark = prepared.spark
+    scaler = Scaler.from_stats(spark.read.parquet(f"{path}/scaler"), [*FEATURES, *TARGETS])
+    spec, sequential = POINT_NETWORKS[name]
+    rows = prepared.scaled_by(scaler)
+    inputs = _sequence_inputs(rows) if sequential else usable(rows).withColumn("x", F.col("features"))
+    key = [*KEY, "split"]
+    outputs = predict(spark, inputs.select(*key, "x"), spec, load_weights(spark, path), key, spec.n_out)
+    wide = outputs.select(*key, *[scaler.inverse_value(t, F.col(f"o{i}")).alias(t) for i, t in enumerate(TARGETS)])
+    return long_predictions(wide, name, keep=["split"]).select("model", *key, "target", "prediction")
+
+
 def history_rows(spark: SparkSession, name: str, history: list[dict]) -> DataFrame:
     return spark.createDataFrame(
         [(name, h["epoch"], h["train_loss"], h["valid_loss"], h["improved"], h["best_epoch"])
@@ -102,12 +123,12 @@ def _point_job(spark, tables_dir, name, spec, sequential, settings, location):
 
 def mlp_forecast(spark: SparkSession, tables_dir: str, settings: TrainSettings | None = None,
                  location: str | None = None) -> DataFrame:
-    return _point_job(spark, tables_dir, "mlp", NetSpec("mlp", 4), False, settings, location)
+    return _point_job(spark, tables_dir, "mlp", *POINT_NETWORKS["mlp"], settings, location)
 
 
 def transformer_forecast(spark: SparkSession, tables_dir: str, settings: TrainSettings | None = None,
                          location: str | None = None) -> DataFrame:
-    return _point_job(spark, tables_dir, "transformer", NetSpec("encoder", 4), True, settings, location)
+    return _point_job(spark, tables_dir, "transformer", *POINT_NETWORKS["transformer"], settings, location)
 
 
 def mlp_quantile_forecast(spark: SparkSession, tables_dir: str,
@@ -126,8 +147,9 @@ def mlp_quantile_forecast(spark: SparkSession, tables_dir: str,
 
 def training_history(spark: SparkSession, tables_dir: str, settings: TrainSettings | None = None,
                      location: str | None = None) -> DataFrame:
-    """Per-epoch losses and stopping decisions of the feed-forward network."""
+    """Per-epoch losses and stopping decisions of the three networks."""
     root = (location or run_location(spark, "training_history")).rstrip("/")
-    mlp_forecast(spark, tables_dir, settings, f"{root}/mlp").count()
-    return spark.read.parquet(f"{root}/mlp/model/history")
-
+    jobs = {"mlp": mlp_forecast, "mlp_quantile": mlp_quantile_forecast, "transformer": transformer_forecast}
+    for name, job in jobs.items():
+        job(spark, tables_dir, settings, f"{root}/{name}")
+    return spark.read.parquet(*[f"{root}/{name}/model/history" for name in jobs])
