@@ -13,7 +13,9 @@ a document longer than a sequence fills whole sequences first.
 
 from __future__ import annotations
 
+import functools
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.llm.text import WordCache, prepare
+from wattcast.llm.token_counts import byte_characters
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 # Sequences that one partition may number.
@@ -92,19 +95,33 @@ class Packer:
             self.emit(taken)
 
 
-def word_ids(tokenizer) -> WordCache:
+@functools.lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordCache:
     """Ids of words parted by ASCII white space, which this tokenizer drops between words.
 
     Punctuation after a letter is a piece of its own, so the two are looked up apart,
-    except in what may be a special token's string.
+    except in what may be a special token's string. A word of Latin letters is one piece
+    and goes straight to the merges. The tasks of one worker process share the ids found.
     """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    merges = tokenizer.model
     ending = re.compile(rb"([^|]*[A-Za-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL).fullmatch
+    byte_names = {byte: name for name, byte in byte_characters().items()}
 
     def encode(word: bytes) -> bytes:
-        if parts := ending(word):
+        if not word[-1:].isalpha() and (parts := ending(word)):
             return cache[parts[1]] + cache[parts[2]]
-        return np.array(tokenizer.encode(word.decode("utf-8", "surrogatepass"), add_special_tokens=False).ids,
-                        "<u4").tobytes()
+        string = word.decode("utf-8", "surrogatepass")
+        if string.isalpha() and max(string) <= "\u00ff":
+            piece = string.lower()
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1").translate(byte_names)
+            ids = [token.id for token in merges.tokenize(piece)]
+        else:
+            ids = tokenizer.encode(string, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     cache = WordCache(encode, limit=600_000)
     return cache
@@ -131,9 +148,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id",
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        ids = word_ids(Tokenizer.from_str(definition.value)).__getitem__
+        ids = word_ids(definition.value).__getitem__
         packer = Packer(size, windows, least_cut, TaskContext.get().partitionId() * SEQUENCE_SPAN)
         schema = None
 
