@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, ts
-from wattcast.models import linear, nn, quantile_boost, trainer
+from wattcast.models import linear, nn, quantile_boost, trainer, trees
 from wattcast.operators.scaling import Scaler
 from wattcast.schemas import FEATURES, TARGETS
 
@@ -138,3 +138,25 @@ def test_positional_expression_matches_the_table(spark):
     for width in (6, 5):
         got = np.array(spark.range(1).select(positional_encoding(4, width).alias("p")).first()["p"])
         assert np.allclose(got, nn.positional_table(4, width), atol=1e-12)
+
+
+def test_forest_is_the_same_for_any_partitions_and_after_reloading(spark, tmp_path):
+    rng = np.random.default_rng(13)
+    x, y = rng.normal(size=(400, 12)), rng.normal(size=(400, 4))
+    y[:, 2] = np.nan                   # a target without training rows
+    rows, settings = prepared_rows(spark, x, y), {"numTrees": 5, "maxDepth": 4}
+    one = trees.fit(spark, rows.coalesce(1), IDENTITY, "random_forest", settings)
+    many = trees.fit(spark, rows.repartition(7), IDENTITY, "random_forest", settings)
+    one.save(spark, str(tmp_path / "forest"))
+    again = trees.TreeModel.load(spark, str(tmp_path / "forest"))
+    a, b, c = ({(r["hourly"], r["target"]): r["prediction"] for r in m.predict(rows).collect()} for m in (one, many, again))
+    assert len(a) == 1600 and a == c
+    for key, value in a.items():
+        assert (value is None) == (key[1] == TARGETS[2])
+        assert value == b[key] or math.isclose(value, b[key], abs_tol=1e-9)
+
+
+def test_features_take_the_statistics_of_a_saved_model(spark):
+    here, there = Scaler(("a", "b"), (1.0, 2.0), (2.0, 4.0)), Scaler(("a", "b"), (0.0, 10.0), (1.0, 5.0))
+    scaled = spark.range(1).select(here.rescale(F.array(F.lit(1.5), F.lit(-1.0)), there).alias("x")).first()["x"]
+    assert np.allclose(scaled, [4.0, -2.4])

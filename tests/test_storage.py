@@ -9,13 +9,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, ts
+from tests.helpers import frame, load_rows, ts
 from wattcast import schemas
 from wattcast.plans import storage
 from wattcast.plans import views as jobs
 from wattcast.sources import store
 from wattcast.sources.landed import read_landed, table_path
 from wattcast.streaming import jobs as streams
+from wattcast.streaming import upsert
 
 
 def _digest(folder: str) -> dict[str, str]:
@@ -114,3 +115,26 @@ def test_grid_balance_stream_matches_batch_and_reruns(spark, small_dir, tmp_path
     assert first == again
     assert [r[:2] for r in first] == [r[:2] for r in expected]
     assert all(a[3] == b[3] or abs(a[3] - b[3]) < 1e-6 for a, b in zip(first, expected))
+
+
+def test_a_stop_before_the_switch_loses_nothing(spark, tmp_path, monkeypatch):
+    path, keys, order = str(tmp_path / "load"), ["country_code", "time_stamp"], ["fetched_at", "total_load"]
+
+    def merge(*rows):
+        upsert.merge_batch(spark, load_rows(spark, rows), path, schemas.ENTSO_E_LOAD, keys, order)
+
+    def loads():
+        return sorted(r["total_load"] for r in upsert.read_stored(spark, path, schemas.ENTSO_E_LOAD).collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    first = ("2024-03-01 00:00", "Z1", 1.0, "2024-03-02 00:00")
+    second = ("2024-03-01 01:00", "Z1", 2.0, "2024-03-02 00:00")
+    merge(first)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(upsert, "_switch", stop)
+        merge(second)
+    assert loads() == [1.0]
+    merge(second)
+    assert loads() == [1.0, 2.0]

@@ -31,23 +31,27 @@ def rearrange(quantiles: DataFrame, raw: str = "prediction") -> DataFrame:
 
 
 def crossing(quantiles: DataFrame) -> DataFrame:
-    """Per model: groups, crossing groups (out of order, NULL/NaN or a missing level)."""
-    levels = quantiles.groupBy("model").agg(F.countDistinct("alpha").alias("n_levels"))
-    grouped = _grouped(quantiles.select(*GROUP, "alpha", "prediction"))
+    """Per model: groups, crossing groups (out of order, NULL/NaN or a missing level).
+
+    Groups are first counted by model, levels present and order; only these few counts are
+    brought together by model, where the levels that the model uses anywhere are known.
+    """
     q = F.col("q")
     n = F.size(q)
     out_of_order = F.when(n > 1, F.exists(
         F.sequence(F.lit(0), n - 2),
         lambda i: F.get(q, i)["prediction"] > F.get(q, i + 1)["prediction"]))
     missing_value = F.exists(q, lambda x: x["prediction"].isNull() | F.isnan(x["prediction"]))
-    flagged = grouped.join(levels, "model", "inner").select(
-        "model", (F.coalesce(out_of_order, F.lit(False)) | missing_value
-                  | (F.size(F.array_distinct(F.transform(q, lambda x: x["alpha"])))
-                     < F.col("n_levels"))).alias("crosses"))
-    return flagged.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n_groups"),
-        F.count(F.when(F.col("crosses"), 1)).alias("n_crossing")).select(
-        "model", "n_groups", "n_crossing", (F.col("n_crossing") > 0).alias("crossing_detected"))
+    kinds = _grouped(quantiles.select(*GROUP, "alpha", "prediction")).groupBy(
+        "model", F.array_distinct(F.transform("q", lambda x: x["alpha"])).alias("levels"),
+        (F.coalesce(out_of_order, F.lit(False)) | missing_value).alias("bad")).agg(F.count(F.lit(1)).alias("n"))
+    per_model = kinds.groupBy("model").agg(
+        F.sum("n").alias("n_groups"), F.collect_list(F.struct("levels", "bad", "n")).alias("kinds"))
+    used = F.size(F.array_distinct(F.flatten(F.transform("kinds", lambda k: k["levels"]))))
+    crossed = F.aggregate(F.filter("kinds", lambda k: k["bad"] | (F.size(k["levels"]) < used)),
+                          F.lit(0).cast("long"), lambda total, k: total + k["n"])
+    return per_model.select("model", "n_groups", crossed.alias("n_crossing"),
+                            (crossed > 0).alias("crossing_detected"))
 
 
 def approx_quantiles(values: DataFrame, alphas=(0.1, 0.5, 0.9), accuracy: int = 10_000) -> DataFrame:

@@ -26,7 +26,11 @@ def _root(spark: SparkSession, name: str, location: str | None) -> str:
 
 
 def market_stream_ingest(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Upsert landed load, generation and flow readings; returns the stored load readings."""
     root = _root(spark, "market_stream", location)
+    jobs.generation_upsert_stream(spark, landing(tables_dir, "generation_mix"), f"{root}/store",
+                                  f"{root}/_checkpoints/generation")
+    jobs.flows_upsert_stream(spark, landing(tables_dir, "border_flows"), f"{root}/store", f"{root}/_checkpoints/flows")
     return jobs.load_upsert_stream(spark, landing(tables_dir, "grid_load"), f"{root}/store",
                                    f"{root}/_checkpoints/load")
 

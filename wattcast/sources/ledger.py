@@ -21,6 +21,8 @@ from wattcast.functions import timeutil as tu
 from wattcast.operators.constraints import LEDGER_KEY, broken_rules, invalid_situation
 
 BATCH = ["country_code", "model", "day"]
+# Forecast technologies and the columns of their installed capacity.
+TECHNOLOGIES = {t: f"{t}_capacity" for t in ("solar_generation", "wind_generation_off", "wind_generation_on")}
 
 
 def with_day(rows: DataFrame) -> DataFrame:
@@ -86,7 +88,8 @@ def predictions_to_ledger(predictions: DataFrame, capacity_years: DataFrame,
     Point predictions of the three technologies become ``*_pred`` = factor x that year's
     installed capacity of the zone. The quantile triple describes ``quantile_target``: for the
     fleet factor it is scaled by the zone's total known capacity, for a technology by its own
-    capacity. One row per (time_stamp, country_code, model); the result goes through
+    capacity. A technology that the zone has no capacity of in any year gives 0 MW, and a complete
+    triple is put in ascending order. One row per (time_stamp, country_code, model); the result goes through
     ``append_batches`` like any incoming batch.
     """
     caps = capacity_years.select(
@@ -95,18 +98,23 @@ def predictions_to_ledger(predictions: DataFrame, capacity_years: DataFrame,
     known = [F.coalesce(F.nullif(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in
              ("solar_generation_capacity", "wind_generation_off_capacity", "wind_generation_on_capacity")]
     caps = caps.withColumn("total_capacity", F.nullif(known[0] + known[1] + known[2], F.lit(0.0)))
-    scale = {"solar_generation": "solar_generation_capacity",
-             "wind_generation_off": "wind_generation_off_capacity",
-             "wind_generation_on": "wind_generation_on_capacity",
-             "renewable_total_capacity_factor": "total_capacity"}
+    lacking = caps.groupBy("country_code").agg(*[
+        (F.coalesce(F.max(c), F.lit(0.0)) == 0).alias(f"_no_{t}") for t, c in TECHNOLOGIES.items()])
+    caps = caps.join(lacking, "country_code")
+    scale = {**TECHNOLOGIES, "renewable_total_capacity_factor": "total_capacity"}
     base = predictions.withColumn("year", tu.utc_year("hourly")).join(caps, ["country_code", "year"], "left")
     model = F.regexp_replace("model", "_quantile$", "")
     value = F.col("prediction") * F.col(scale[quantile_target])
     rows = base.groupBy(F.col("hourly").alias("time_stamp"), "country_code", model.alias("model")).agg(
-        *[F.max(F.when(F.col("alpha").isNull() & (F.col("target") == t), F.col("prediction") * F.col(c)))
-          .alias(f"{t}_pred") for t, c in list(scale.items())[:3]],
+        *[F.when(F.max(f"_no_{t}"), F.lit(0.0)).otherwise(F.max(F.when(
+            F.col("alpha").isNull() & (F.col("target") == t), F.col("prediction") * F.col(c)))).alias(f"{t}_pred")
+          for t, c in TECHNOLOGIES.items()],
         *[F.max(F.when((F.col("target") == quantile_target) & (F.abs(F.col("alpha") - a) < 1e-9), value))
           .alias(name) for a, name in ((0.1, "quantile_10"), (0.5, "quantile_50"), (0.9, "quantile_90"))])
+    levels = ["quantile_10", "quantile_50", "quantile_90"]
+    complete = F.col(levels[0]).isNotNull() & F.col(levels[1]).isNotNull() & F.col(levels[2]).isNotNull()
+    rows = rows.withColumns({name: F.when(complete, F.get(F.array_sort(F.array(*levels)), F.lit(i)))
+                             .otherwise(F.col(name)) for i, name in enumerate(levels)})
     return rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
                          else F.lit(None).cast(f.dataType).alias(f.name)
                          for f in schemas.LEDGER.fields])

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from wattcast import schemas
 from wattcast.functions.nulls import nan_to_null
 from wattcast.operators import views
 from wattcast.sources import market, weather
-from wattcast.streaming.upsert import merge_batch, read_stored, replace_months, run_stream
+from wattcast.streaming.upsert import live_versions, merge_batch, month_of, read_stored, replace_months, run_stream
 
 HOURLY_LOAD = schemas.struct(("hourly", schemas.TS), ("country_code", schemas.S),
                              ("avg_load_mw", schemas.D))
@@ -125,61 +126,46 @@ def hourly_weather_stream(spark: SparkSession, landing: str, sites: DataFrame, s
     return read_stored(spark, hourly_path, HOURLY_WEATHER).select(*HOURLY_WEATHER.fieldNames())
 
 
+def _changed_months(spark: SparkSession, paths: dict[str, str], reported: int, record: str) -> tuple[list, list]:
+    """Months whose stored readings differ from those in ``record``, and the rows of the next record.
+
+    A zone's technology that is reported for the first time changes its earlier months too, from
+    zero to missing generation; then all months count as changed.
+    """
+    now = {(name, month, version) for name, path in paths.items()
+           for month, version in live_versions(spark, path).items()}
+    state = {*now, ("reported", None, str(reported))}
+    try:
+        done = set(map(tuple, spark.read.parquet(record).collect()))
+    except AnalysisException:
+        done = set()
+    changed = now if ("reported", None, str(reported)) not in done else now - done
+    return sorted({month for _, month, _ in changed}), list(state)
+
+
 def grid_balance_stream(spark: SparkSession, landings: dict[str, str], borders: DataFrame,
                         store_dir: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Keep ``<store_dir>/grid_balance`` current from load, generation and flow streams.
 
     ``landings`` maps ``grid_load``, ``generation_mix`` and ``border_flows`` to their landing
-    paths. Each stream upserts its readings and records the months it touched; the views are then
-    recomputed for those months only and their partitions replaced.
+    paths. Each stream upserts its readings; the views are then recomputed for the months whose
+    readings changed since the last recomputation.
     """
-    dirty = f"{store_dir}/_touched_months"
-    gen_schema = schemas.struct(("country_code", schemas.S), ("time_stamp", schemas.TS),
-                                ("technology", schemas.S), ("measure", schemas.S),
-                                ("fetched_at", schemas.TS), ("value", schemas.D))
-    flow_schema = schemas.struct(("from_zone", schemas.S), ("to_zone", schemas.S),
-                                 ("time_stamp", schemas.TS), ("fetched_at", schemas.TS),
-                                 ("flow_mw", schemas.D))
-    paths = {"load": f"{store_dir}/load", "generation": f"{store_dir}/generation_mix",
-             "flows": f"{store_dir}/border_flows"}
-
-    def touched(name, merged, batch_id):
-        merged.select("month").distinct().write.mode("overwrite").parquet(f"{dirty}/batch={name}-{batch_id}")
-
-    def on_load(batch, batch_id):
-        touched("load", merge_batch(spark, _load_readings(batch), paths["load"], schemas.ENTSO_E_LOAD,
-                                    ["country_code", "time_stamp"], ["fetched_at", "total_load"]), batch_id)
-
-    def on_generation(batch, batch_id):
-        rows = batch.withColumn("value", nan_to_null("value"))
-        touched("generation", merge_batch(spark, rows, paths["generation"], gen_schema,
-                                          ["country_code", "time_stamp", "technology", "measure"],
-                                          ["fetched_at", "value"]), batch_id)
-
-    def on_flows(batch, batch_id):
-        rows = batch.withColumn("flow_mw", nan_to_null("flow_mw"))
-        touched("flows", merge_batch(spark, rows, paths["flows"], flow_schema,
-                                     ["from_zone", "to_zone", "time_stamp"], ["fetched_at", "flow_mw"]),
-                batch_id)
-
-    run_stream(_landed(spark, landings["grid_load"], schemas.GRID_LOAD, max_files), on_load,
-               f"{checkpoint}/load")
-    run_stream(_landed(spark, landings["generation_mix"], schemas.GENERATION_MIX, max_files),
-               on_generation, f"{checkpoint}/generation")
-    run_stream(_landed(spark, landings["border_flows"], schemas.BORDER_FLOWS, max_files), on_flows,
-               f"{checkpoint}/flows")
-
-    out_path = f"{store_dir}/grid_balance"
-    touched_months = read_stored(spark, dirty, schemas.struct())
-    months = [] if touched_months is None else [
-        r["month"] for r in touched_months.select("month").distinct().collect()]
+    load = load_upsert_stream(spark, landings["grid_load"], store_dir, f"{checkpoint}/load", max_files)
+    generation = generation_upsert_stream(spark, landings["generation_mix"], store_dir,
+                                          f"{checkpoint}/generation", max_files)
+    flows = flows_upsert_stream(spark, landings["border_flows"], store_dir, f"{checkpoint}/flows", max_files)
+    paths = {name: f"{store_dir}/{name}" for name in ("load", "generation_mix", "border_flows")}
+    out_path, record = f"{store_dir}/grid_balance", f"{store_dir}/grid_balance_sources"
+    reported = generation.where(F.col("measure") == market.GENERATION_MEASURE) \
+        .select("country_code", "technology").distinct().count()
+    months, state = _changed_months(spark, paths, reported, record)
     if months:
-        load = read_stored(spark, paths["load"], schemas.ENTSO_E_LOAD)
-        gen_all = read_stored(spark, paths["generation"], gen_schema)
-        flows = read_stored(spark, paths["flows"], flow_schema)
-        in_months = F.col("month").isin(months)
-        gen = market.generation_normalize(gen_all.where(in_months), reported_from=gen_all)
+        in_months = month_of("time_stamp").isin(months)
+        gen = market.generation_normalize(generation.where(in_months), reported_from=generation)
         flow_rows = market.flows_normalize(flows.where(in_months), borders)
         net = views.net_load(views.hourly_load(load.where(in_months)), gen)
         replace_months(spark, views.grid_balance(net, views.flow_total(flow_rows)), out_path, "hourly")
+        spark.createDataFrame(state, "source string, month date, version string").coalesce(1) \
+            .write.mode("overwrite").parquet(record)
     return read_stored(spark, out_path, GRID_BALANCE).select(*GRID_BALANCE.fieldNames())

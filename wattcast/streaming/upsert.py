@@ -2,20 +2,22 @@
 
 Landed files are read as a stream; every micro-batch is merged into a stored
 table by its reading key with the latest-delivery rule. A stored table is
-partitioned by UTC month, and a batch rewrites only the months it touches
-(dynamic partition overwrite), so late readings of any age are applied
-without rewriting the table.
-
-Restarts and retries are safe without transactions: the stream's checkpoint
-records which files were committed, and the merge is idempotent -- replaying
-a batch merges the same rows again and yields the same partitions -- so no
-reading is lost or counted twice. The merged rows are checkpointed (in the
-session's shared checkpoint folder) before the overwrite so the write never
-reads the files it replaces. One writer per table.
+partitioned by UTC month, and a batch rewrites only the months it touches, so
+late readings of any age are applied without rewriting the table.
+
+A new version of a month is written beside the old one, under a name of its
+own. One small file then names the months' current versions; until it is in
+place, readers see the old ones. So a crash at any moment loses no stored
+reading, and a half-written version is never read. The stream's checkpoint
+records which files were committed, and replaying a batch merges the same rows
+again, so none is lost or counted twice. One writer per table. Earlier versions
+stay on disk.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,6 @@ from pyspark.sql.utils import AnalysisException
 
 from wattcast.functions import timeutil as tu
 from wattcast.operators.latest import latest_by_key
-from wattcast.session import checkpoint_dir
-from wattcast.sources import store
 
 PARTITION = "month"
 
@@ -36,18 +36,60 @@ def month_of(ts: str) -> F.Column:
     return F.trunc(tu.utc_date(ts), "month")
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    full = T.StructType(schema.fields + [T.StructField(PARTITION, T.DateType(), True)])
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema("month date, version string, number long").parquet(f"{path}/versions")
     except AnalysisException:
         return None
 
 
+def live_versions(spark: SparkSession, path: str) -> dict[dt.date, str]:
+    """The current version of every stored month."""
+    named = _versions(spark, path)
+    if named is None:
+        return {}
+    return {r["month"]: r["version"] for r in
+            named.groupBy("month").agg(F.max_by("version", "number").alias("version")).collect()}
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, live: dict[dt.date, str]) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(PARTITION, T.DateType()), T.StructField("version", T.StringType())])
+    chosen = [f"{month}/{version}" for month, version in live.items()]
+    rows = spark.read.schema(full).parquet(f"{path}/rows")
+    return rows.where(F.concat_ws("/", PARTITION, "version").isin(chosen)).drop("version")
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The stored table's current rows with their month; None before the first write."""
+    live = live_versions(spark, path)
+    return _read(spark, path, schema, live) if live else None
+
+
+def _switch(spark: SparkSession, path: str, live: dict[dt.date, str]) -> None:
+    """Make the given versions the current ones: a single file, so all of them or none."""
+    named = _versions(spark, path)
+    number = 1 + ((named.agg(F.max("number")).first()[0] or 0) if named is not None else 0)
+    rows = [(month, version, number) for month, version in live.items()]
+    spark.createDataFrame(rows, "month date, version string, number long").coalesce(1) \
+        .write.mode("append").parquet(f"{path}/versions")
+
+
+def replace_months(spark: SparkSession, rows: DataFrame, path: str, time_col: str) -> DataFrame:
+    """Replace the months present in ``rows``; returns their stored rows."""
+    version = uuid.uuid4().hex
+    schema = rows.drop(PARTITION).schema
+    (rows.withColumn(PARTITION, month_of(time_col)).withColumn("version", F.lit(version))
+         .write.mode("append").partitionBy(PARTITION, "version").parquet(f"{path}/rows"))
+    written = spark.read.schema("month date, version string").parquet(f"{path}/rows").where(F.col("version") == version)
+    live = {r[PARTITION]: version for r in written.select(PARTITION).distinct().collect()}
+    if live:
+        _switch(spark, path, live)
+    return _read(spark, path, schema, live)
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
                 keys: Sequence[str], order: Sequence[str], time_col: str = "time_stamp") -> DataFrame:
     """Merge ``batch`` into the stored table at ``path``; returns the rewritten months' rows."""
-    checkpoint_dir(spark)
     values = [c for c in schema.fieldNames() if c not in keys and c not in order]
     incoming = batch.select(*schema.fieldNames()).withColumn(PARTITION, month_of(time_col))
     months = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
@@ -58,16 +100,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, schema: T.Stru
     if stored is not None:
         both = stored.where(F.col(PARTITION).isin(months)).unionByName(incoming)
     merged = latest_by_key(both, [*keys, PARTITION], list(order), values)
-    merged = merged.select(*schema.fieldNames(), PARTITION).checkpoint(eager=True)
-    store.overwrite_partitions(merged, path, [PARTITION])
-    return merged
-
-
-def replace_months(spark: SparkSession, rows: DataFrame, path: str, time_col: str) -> None:
-    """Overwrite the months present in ``rows`` of a derived table."""
-    checkpoint_dir(spark)
-    out = rows.withColumn(PARTITION, month_of(time_col)).checkpoint(eager=True)
-    store.overwrite_partitions(out, path, [PARTITION])
+    return replace_months(spark, merged.select(*schema.fieldNames()), path, time_col)
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
