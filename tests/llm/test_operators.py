@@ -299,3 +299,12 @@ def test_documents_like_the_target_score_lower(documents):
     assert max(rows[i].score for i in range(20, 30)) < min(rows[i].score for i in range(30, 60))
     assert (rows[60].n_words, rows[60].target_loss, rows[60].score) == (0, None, 0.0)
     assert domain_score.score_documents(docs.limit(0), docs).count() == 0
+
+
+def test_domain_scores_do_not_depend_on_blocks(documents, monkeypatch):
+    docs = documents([*[prose(i % 9, 60) for i in range(40)], *ODD_TEXTS])
+    whole = by_id(domain_score.score_documents(docs, docs.where("doc_id < 9")))
+    monkeypatch.setattr(domain_score, "BLOCK", 2000)
+    parts = by_id(domain_score.score_documents(docs, docs.where("doc_id < 9")))
+    assert len(parts) == len(whole) == docs.count()
+    assert all(parts[i].score == pytest.approx(whole[i].score) for i in whole)

@@ -1,142 +1,125 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both models are interpolated bigram models with one vocabulary, the most frequent
-words of all documents, and the same smoothing. The target model is counted over
-chosen documents, the background model over all of them. A document's score is
-its mean loss per word under the target model less that under the background
-model: the lower, the more the document resembles the target.
-
-Pairs of words are counted in a fixed number of slots, so that the models' size
-doesn't grow with the corpus; pairs that share a slot share their counts in both
-models alike. Every word of every document is counted and scored.
+Both are bigram models over one vocabulary, all words of all documents, with the
+same smoothing. The target model is counted over chosen documents, the background
+model over all of them. A document's score is its mean loss per word under the
+target model less that under the background model: the lower, the more the
+document resembles the target. A document's own counts are left out of the models
+that score it, so that none does well by being remembered.
+
+The models hold every word and pair of words of the corpus and grow with it, so
+they are never gathered in one place. Documents are dealt into blocks of bounded
+size; each block counts its words and pairs, Spark sums these counts over all
+blocks, and each block gets back the sums of what occurs in it.
 
 Edge cases: NULL and empty texts have no words, NULL losses and a score of 0;
-words outside the vocabulary share one entry; without target documents all
-scores are near 0 or above, never missing.
+without target documents all losses are alike and scores are near 0.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattcast.llm.text import per_text, prepare
-
-VOCABULARY = 32_768
-SLOTS = 1 << 20
-# Share of the bigram estimate; the rest is the word's own frequency.
-WEIGHT = 0.6
-
-
-def words_of(text: str) -> list[bytes]:
-    return text.lower().encode("utf-8", "surrogatepass").split()
-
-
-def pair_slots(ids: np.ndarray) -> np.ndarray:
-    """The slot of each word with the word before it; the first follows word 0."""
-    before = np.concatenate([[0], ids[:-1]]).astype(np.uint64)
-    mixed = (before * np.uint64(VOCABULARY + 1) + ids.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(44)).astype(np.int64)
-
-
-def vocabulary(texts: DataFrame, most: int = VOCABULARY) -> list[str]:
-    """The most frequent words of column ``text`` over all rows."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                              ["word", "n"])
-
-        for batch in batches:
-            for text in batch.column("text"):
-                counts.update(words_of(text.as_py()))
-                if len(counts) > 500_000:
-                    yield out()
-                    counts.clear()
-        if counts:
-            yield out()
-
-    counted = texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counted.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
-
-
-def count_models(texts: DataFrame, index) -> tuple[np.ndarray, np.ndarray]:
-    """Counts (target, all) of each word and of each slot of word pairs; ``texts`` has text and target."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {w: i + 1 for i, w in enumerate(index.value)}.get
-        size = VOCABULARY + 1
-        counts = np.zeros((2, size + SLOTS), np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                found: list[list[np.ndarray]] = [[], []]
-                for text, target in zip(part.column("text"), part.column("target"), strict=True):
-                    ids = np.array([number(w, 0) for w in words_of(text.as_py())], np.int64)
-                    if len(ids):
-                        found[target.as_py()] += [ids, size + pair_slots(ids)]
-                for target in (0, 1):
-                    if found[target]:
-                        places = np.concatenate(found[target])
-                        np.add.at(counts[1], places, 1)
-                        if target:
-                            np.add.at(counts[0], places, 1)
-        seen = np.flatnonzero(counts[1])
-        for at in range(0, len(seen), 100_000):
-            places = seen[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(counts[0, places], pa.int64()),
-                                              pa.array(counts[1, places], pa.int64())], ["place", "target", "every"])
-
-    summed = (texts.mapInArrow(run, "place int, target long, every long").groupBy("place")
-              .agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toArrow())
-    counts = np.zeros((2, VOCABULARY + 1 + SLOTS), np.float32)
-    counts[:, summed["place"].to_numpy()] = summed["target"].to_numpy(), summed["every"].to_numpy()
-    return counts[:, :VOCABULARY + 1], counts[:, VOCABULARY + 1:]
-
-
-def losses(ids: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Mean loss per word under the target and the background model."""
-    single = (words[:, ids] + 0.5) / (words.sum(1, keepdims=True) + 0.5 * words.shape[1])
-    context = words[:, np.concatenate([[0], ids[:-1]])]
-    # Both models lean on the word's own frequency where a context is rare.
-    double = np.minimum(pairs[:, pair_slots(ids)] + 2 * single, context + 2) / (context + 2)
-    return -np.log(WEIGHT * double + (1 - WEIGHT) * single).mean(1)
-
-
-def score(text: Column, index, models) -> Column:
-    """Struct of word count, both losses and their difference."""
-
-    def start():
-        number = {w: i + 1 for i, w in enumerate(index.value)}.get
-        words, pairs = models.value
-
-        def one(content: str) -> tuple:
-            ids = np.array([number(w, 0) for w in words_of(content)], np.int64)
-            if not len(ids):
-                return 0, None, None, 0.0
-            target, background = losses(ids, words, pairs).tolist()
-            return len(ids), target, background, target - background
-
-        return lambda texts: [one(t) for t in texts]
-
-    return per_text(text, "n_words long, target_loss double, background_loss double, score double", start)
+from wattcast.llm.text import WordCache, prepare
+
+# Bytes of text in a block, on average.
+BLOCK = 4 << 20
+# Weight, in words, of the background in the target's word frequencies, and of
+# the word frequencies in those of pairs.
+WORD_PRIOR = 10_000
+PAIR_PRIOR = 10
+# Keys that stand for the start of a text and for the number of words.
+START, TOTAL = 1, 2
+RESULT = [("n_words", pa.int64()), ("target_loss", pa.float64()), ("background_loss", pa.float64()), ("score", pa.float64())]
+
+
+def word_keys() -> WordCache:
+    return WordCache(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"))
+
+
+def grams(text: str, keys: WordCache) -> np.ndarray:
+    """Keys of the start and the ``n`` words in order, then of each word with what stands before it."""
+    words = text.lower().encode("utf-8", "surrogatepass").split()
+    single = np.fromiter(map(keys.__getitem__, [b"", *words]), np.uint64, len(words) + 1)
+    single[0] = START
+    pairs = single[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[1:]
+    pairs = (pairs ^ (pairs >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.concatenate([single, pairs]).view(np.int64)
+
+
+def count_block(rows: pa.Table) -> pa.Table:
+    """How often each key occurs in a block's target documents and in all of them."""
+    keys, found, total = word_keys(), ([], []), [0, 0]
+    for text, target in zip(rows["text"], rows["target"], strict=True):
+        own = grams(text.as_py(), keys)
+        found[target.as_py()].append(own)
+        total[target.as_py()] += len(own) // 2
+    none = np.zeros(0, np.int64)
+    chosen, times = np.unique(np.concatenate([none, *found[1]]), return_counts=True)
+    seen, every = np.unique(np.concatenate([none, *found[0], *found[1]]), return_counts=True)
+    in_target = np.zeros(len(seen), np.int64)
+    in_target[np.searchsorted(seen, chosen)] = times
+    return pa.table({"block": pa.array(np.full(len(seen) + 1, rows["block"][0].as_py())),
+                     "gram": pa.array(np.append(seen, TOTAL)), "target": pa.array(np.append(in_target, total[1])),
+                     "every": pa.array(np.append(every, sum(total)))})
+
+
+def losses(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Mean loss per word under both models, from counts (target, all) in the order of ``grams``."""
+    n = counts.shape[1] // 2
+    before, words, pairs = counts[:, :n], counts[:, 1:n + 1], counts[:, n + 1:]
+    # Half a count keeps words possible that no other document has.
+    shared = (words[1] + 0.5) / (totals[1] + 1)
+    single = (words + WORD_PRIOR * shared) / (totals[:, None] + WORD_PRIOR)
+    return -np.log((pairs + PAIR_PRIOR * single) / (before + PAIR_PRIOR)).mean(1)
+
+
+def score_block(rows: pa.Table, sums: pa.Table) -> pa.Table:
+    """Scores of a block's documents; ``sums`` has the counts over all blocks of every key in the block."""
+    keys = word_keys()
+    seen = sums["gram"].to_numpy()
+    order = np.argsort(seen)
+    seen = seen[order]
+    counts = np.stack([sums["target"].to_numpy()[order], sums["every"].to_numpy()[order]]).astype(np.float64)
+    totals = counts[:, np.searchsorted(seen, TOTAL)]
+    out = []
+    for text, target in zip(rows["text"], rows["target"], strict=True):
+        own = grams(text.as_py(), keys)
+        n = len(own) // 2
+        if not n:
+            out.append((0, None, None, 0.0))
+            continue
+        places = np.searchsorted(seen, own)
+        _, which, times = np.unique(places, return_inverse=True, return_counts=True)
+        held = np.array([target.as_py(), 1])
+        near, far = losses(counts[:, places] - held[:, None] * times[which], totals - held * n).tolist()
+        out.append((n, near, far, near - far))
+    columns = zip(RESULT, zip(*out, strict=True), strict=True)
+    return pa.table({"key": rows["key"], **{name: pa.array(values, kind) for (name, kind), values in columns}})
 
 
 def score_documents(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Scores of all documents against those whose ``key`` is in ``targets``."""
-    spark = docs.sparkSession
-    prepare(spark)
-    content = F.coalesce(F.col(text), F.lit("")).alias("text")
-    index = spark.sparkContext.broadcast(vocabulary(docs.select(content)))
+    """``key``, word count, both losses and their difference ``score`` for all documents.
+
+    Those whose ``key`` is in ``targets`` make up the target model.
+    """
+    prepare(docs.sparkSession)
+    content = F.coalesce(F.col(text), F.lit(""))
+    size = docs.agg(F.sum(F.octet_length(content))).first()[0] or 0
     chosen = targets.select(F.col(key).alias("target_key")).distinct()
-    marked = (docs.select(F.col(key).alias("key"), content).join(chosen, F.col("key") == F.col("target_key"), "left")
-              .select("text", F.col("target_key").isNotNull().cast("int").alias("target")))
-    models = spark.sparkContext.broadcast(count_models(marked, index))
-    return docs.select(F.col(key).alias(key), score(F.col(text), index, models).alias("result")).select(key, "result.*")
+    rows = docs.select(F.col(key).alias("key"), content.alias("text")).join(chosen, F.col("key") == F.col("target_key"), "left")
+    rows = rows.select("key", "text", F.col("target_key").isNotNull().cast("int").alias("target"),
+                       F.pmod(F.xxhash64("key", "text"), F.lit(math.ceil(size / BLOCK) or 1)).alias("block"))
+    counted = rows.groupBy("block").applyInArrow(count_block, "block long, gram long, target long, every long")
+    same = Window.partitionBy("gram")
+    sums = counted.select("block", "gram", F.sum("target").over(same).alias("target"), F.sum("every").over(same).alias("every"))
+    kind = rows.schema["key"].dataType.simpleString()
+    scored = rows.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        score_block, f"key {kind}, n_words long, target_loss double, background_loss double, score double")
+    return scored.withColumnRenamed("key", key)
