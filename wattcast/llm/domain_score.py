@@ -10,7 +10,7 @@ that score it, so that none does well by being remembered.
 The models hold every word and pair of words of the corpus and grow with it, so
 they are never gathered in one place. Documents are dealt into blocks of bounded
 size; each block counts its words and pairs, Spark sums these counts over all
-blocks, and each block gets back the sums of what occurs in it.
+blocks, and each block gets back the sums of what other blocks have too.
 
 Edge cases: NULL and empty texts have no words, NULL losses and a score of 0;
 without target documents all losses are alike and scores are near 0.
@@ -53,21 +53,26 @@ def grams(text: str, keys: WordCache) -> np.ndarray:
     return np.concatenate([single, pairs]).view(np.int64)
 
 
+def block_counts(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each document's keys, a block's keys in order, and their counts in its target documents and in all."""
+    keys, found, total = word_keys(), ([np.array([TOTAL])], [np.array([TOTAL])]), [0, 0]
+    documents = [grams(text.as_py(), keys) for text in rows["text"]]
+    for own, target in zip(documents, rows["target"].to_pylist(), strict=True):
+        found[target].append(own)
+        total[target] += len(own) // 2
+    chosen, times = np.unique(np.concatenate(found[1]), return_counts=True)
+    seen, every = np.unique(np.concatenate([*found[0], *found[1]]), return_counts=True)
+    counts = np.stack([np.zeros(len(seen), np.int64), every])
+    counts[0, np.searchsorted(seen, chosen)] = times
+    counts[:, np.searchsorted(seen, TOTAL)] = total[1], sum(total)
+    return documents, seen, counts
+
+
 def count_block(rows: pa.Table) -> pa.Table:
     """How often each key occurs in a block's target documents and in all of them."""
-    keys, found, total = word_keys(), ([], []), [0, 0]
-    for text, target in zip(rows["text"], rows["target"], strict=True):
-        own = grams(text.as_py(), keys)
-        found[target.as_py()].append(own)
-        total[target.as_py()] += len(own) // 2
-    none = np.zeros(0, np.int64)
-    chosen, times = np.unique(np.concatenate([none, *found[1]]), return_counts=True)
-    seen, every = np.unique(np.concatenate([none, *found[0], *found[1]]), return_counts=True)
-    in_target = np.zeros(len(seen), np.int64)
-    in_target[np.searchsorted(seen, chosen)] = times
-    return pa.table({"block": pa.array(np.full(len(seen) + 1, rows["block"][0].as_py())),
-                     "gram": pa.array(np.append(seen, TOTAL)), "target": pa.array(np.append(in_target, total[1])),
-                     "every": pa.array(np.append(every, sum(total)))})
+    _, seen, counts = block_counts(rows)
+    return pa.table({"block": np.full(len(seen), rows["block"][0].as_py()), "gram": seen,
+                     "target": counts[0], "every": counts[1]})
 
 
 def losses(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -81,23 +86,20 @@ def losses(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def score_block(rows: pa.Table, sums: pa.Table) -> pa.Table:
-    """Scores of a block's documents; ``sums`` has the counts over all blocks of every key in the block."""
-    keys = word_keys()
-    seen = sums["gram"].to_numpy()
-    order = np.argsort(seen)
-    seen = seen[order]
-    counts = np.stack([sums["target"].to_numpy()[order], sums["every"].to_numpy()[order]]).astype(np.float64)
+    """Scores of a block's documents; ``sums`` has the counts of those keys that other blocks have too."""
+    documents, seen, counts = block_counts(rows)
+    shared = np.searchsorted(seen, sums["gram"].to_numpy())
+    counts[0, shared], counts[1, shared] = sums["target"].to_numpy(), sums["every"].to_numpy()
     totals = counts[:, np.searchsorted(seen, TOTAL)]
     out = []
-    for text, target in zip(rows["text"], rows["target"], strict=True):
-        own = grams(text.as_py(), keys)
+    for own, target in zip(documents, rows["target"].to_pylist(), strict=True):
         n = len(own) // 2
         if not n:
             out.append((0, None, None, 0.0))
             continue
         places = np.searchsorted(seen, own)
         _, which, times = np.unique(places, return_inverse=True, return_counts=True)
-        held = np.array([target.as_py(), 1])
+        held = np.array([target, 1])
         near, far = losses(counts[:, places] - held[:, None] * times[which], totals - held * n).tolist()
         out.append((n, near, far, near - far))
     columns = zip(RESULT, zip(*out, strict=True), strict=True)
@@ -118,7 +120,8 @@ def score_documents(docs: DataFrame, targets: DataFrame, key: str = "doc_id", te
                        F.pmod(F.xxhash64("key", "text"), F.lit(math.ceil(size / BLOCK) or 1)).alias("block"))
     counted = rows.groupBy("block").applyInArrow(count_block, "block long, gram long, target long, every long")
     same = Window.partitionBy("gram")
-    sums = counted.select("block", "gram", F.sum("target").over(same).alias("target"), F.sum("every").over(same).alias("every"))
+    sums = counted.select("block", "gram", F.sum("target").over(same).alias("target"), F.sum("every").over(same).alias("every"),
+                          F.count(F.lit(1)).over(same).alias("blocks")).where("blocks > 1").drop("blocks")
     kind = rows.schema["key"].dataType.simpleString()
     scored = rows.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
         score_block, f"key {kind}, n_words long, target_loss double, background_loss double, score double")
