@@ -13,70 +13,102 @@ size; each block counts its words and pairs, Spark sums these counts over all
 blocks, and each block gets back the sums of what other blocks have too.
 
 Edge cases: NULL and empty texts have no words, NULL losses and a score of 0;
+rows with equal keys are targets alike and lie in one block;
 without target documents all losses are alike and scores are near 0.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattcast.llm.text import WordCache, prepare
+from wattcast.llm.text import prepare
 
-# Bytes of text in a block, on average.
-BLOCK = 4 << 20
+# Bytes of text in a block, on average, and characters hashed at once.
+BLOCK = 16 << 20
+SLICE = 1 << 20
 # Weight, in words, of the background in the target's word frequencies, and of
 # the word frequencies in those of pairs.
 WORD_PRIOR = 10_000
 PAIR_PRIOR = 10
 # Keys that stand for the start of a text and for the number of words.
 START, TOTAL = 1, 2
+# Words are polynomials of their bytes in this odd base, modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 RESULT = [("n_words", pa.int64()), ("target_loss", pa.float64()), ("background_loss", pa.float64()), ("score", pa.float64())]
 
 
-def word_keys() -> WordCache:
-    return WordCache(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"))
+def powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64))
 
 
-def grams(text: str, keys: WordCache) -> np.ndarray:
-    """Keys of the start and the ``n`` words in order, then of each word with what stands before it."""
-    words = text.lower().encode("utf-8", "surrogatepass").split()
-    single = np.fromiter(map(keys.__getitem__, [b"", *words]), np.uint64, len(words) + 1)
-    single[0] = START
-    pairs = single[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[1:]
-    pairs = (pairs ^ (pairs >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.concatenate([single, pairs]).view(np.int64)
+def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words of all texts in order, and each text's number of words."""
+    raw = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
+    data = np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(SPACE[data])) + 1
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.cumsum((data + np.uint64(1)) * powers(BASE, len(data)))
+    keys = (sums[ends - 1] - sums[starts - 1]) * powers(pow(BASE, -1, 1 << 64), len(data))[starts]
+    before = np.searchsorted(starts, np.cumsum([1, *[len(r) + 1 for r in raw]]))
+    return keys ^ (keys >> np.uint64(32)), np.diff(before)
+
+
+def documents_of(rows: pa.Table) -> pa.Table:
+    """A block's documents, with ``target`` saying whether a row without text names them as targets."""
+    names = pc.is_null(rows["text"])
+    documents = rows.filter(pc.invert(names))
+    return documents.append_column("target", pc.is_in(documents["key"], rows.filter(names)["key"].combine_chunks()))
 
 
 def block_counts(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Each document's keys, a block's keys in order, and their counts in its target documents and in all."""
-    keys, found, total = word_keys(), ([np.array([TOTAL])], [np.array([TOTAL])]), [0, 0]
-    documents = [grams(text.as_py(), keys) for text in rows["text"]]
-    for own, target in zip(documents, rows["target"].to_pylist(), strict=True):
-        found[target].append(own)
-        total[target] += len(own) // 2
-    chosen, times = np.unique(np.concatenate(found[1]), return_counts=True)
-    seen, every = np.unique(np.concatenate([*found[0], *found[1]]), return_counts=True)
-    counts = np.stack([np.zeros(len(seen), np.int64), every])
-    counts[0, np.searchsorted(seen, chosen)] = times
-    counts[:, np.searchsorted(seen, TOTAL)] = total[1], sum(total)
+    """Places of each document's keys among the block's, these keys in order, and their counts.
+
+    A document's keys are the start, its words, and then each word with what stands
+    before it. Counts are those in the block's target documents and in all of them.
+    """
+    found, sizes, part, held = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], 0
+    for text in [*rows["text"], None]:
+        if part and (text is None or held > SLICE):
+            keys, n = word_keys(part)
+            found.append(keys)
+            sizes.append(n)
+            part, held = [], 0
+        if text is not None:
+            part.append(text.as_py())
+            held += len(part[-1])
+    sizes = np.concatenate(sizes)
+    # Every document's words follow a start of their own.
+    words = np.insert(np.concatenate(found), np.cumsum(sizes) - sizes, np.uint64(START))
+    first = np.cumsum(sizes + 1) - sizes - 1
+    pairs = np.concatenate([[np.uint64(0)], words[:-1]]) * np.uint64(BASE) + words
+    pairs = np.delete((pairs ^ (pairs >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9), first)
+    seen, places = np.unique(np.concatenate([[np.uint64(TOTAL)], words, pairs]).view(np.int64), return_inverse=True)
+    target = rows["target"].to_numpy()
+    chosen = np.concatenate([[False], np.repeat(target, sizes + 1), np.repeat(target, sizes)])
+    counts = np.stack([np.bincount(places[chosen], minlength=len(seen)), np.bincount(places, minlength=len(seen))])
+    counts[:, places[0]] = sizes[target].sum(), sizes.sum()
+    words, pairs = np.split(places[1:], [len(words)])
+    at = np.cumsum(sizes) - sizes
+    documents = [np.concatenate([words[f:f + n + 1], pairs[p:p + n]]) for f, p, n in zip(first, at, sizes, strict=True)]
     return documents, seen, counts
 
 
 def count_block(rows: pa.Table) -> pa.Table:
     """How often each key occurs in a block's target documents and in all of them."""
-    _, seen, counts = block_counts(rows)
+    _, seen, counts = block_counts(documents_of(rows))
     return pa.table({"block": np.full(len(seen), rows["block"][0].as_py()), "gram": seen,
                      "target": counts[0], "every": counts[1]})
 
 
 def losses(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Mean loss per word under both models, from counts (target, all) in the order of ``grams``."""
+    """Mean loss per word under both models, from counts (target, all) in the order of a document's keys."""
     n = counts.shape[1] // 2
     before, words, pairs = counts[:, :n], counts[:, 1:n + 1], counts[:, n + 1:]
     # Half a count keeps words possible that no other document has.
@@ -87,23 +119,22 @@ def losses(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 def score_block(rows: pa.Table, sums: pa.Table) -> pa.Table:
     """Scores of a block's documents; ``sums`` has the counts of those keys that other blocks have too."""
+    rows = documents_of(rows)
     documents, seen, counts = block_counts(rows)
     shared = np.searchsorted(seen, sums["gram"].to_numpy())
     counts[0, shared], counts[1, shared] = sums["target"].to_numpy(), sums["every"].to_numpy()
     totals = counts[:, np.searchsorted(seen, TOTAL)]
     out = []
-    for own, target in zip(documents, rows["target"].to_pylist(), strict=True):
-        n = len(own) // 2
+    for places, target in zip(documents, rows["target"].to_pylist(), strict=True):
+        n = len(places) // 2
         if not n:
             out.append((0, None, None, 0.0))
             continue
-        places = np.searchsorted(seen, own)
         _, which, times = np.unique(places, return_inverse=True, return_counts=True)
         held = np.array([target, 1])
         near, far = losses(counts[:, places] - held[:, None] * times[which], totals - held * n).tolist()
         out.append((n, near, far, near - far))
-    columns = zip(RESULT, zip(*out, strict=True), strict=True)
-    return pa.table({"key": rows["key"], **{name: pa.array(values, kind) for (name, kind), values in columns}})
+    return pa.table({"key": rows["key"], **{name: pa.array([o[i] for o in out], kind) for i, (name, kind) in enumerate(RESULT)}})
 
 
 def score_documents(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -114,10 +145,12 @@ def score_documents(docs: DataFrame, targets: DataFrame, key: str = "doc_id", te
     prepare(docs.sparkSession)
     content = F.coalesce(F.col(text), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(content))).first()[0] or 0
-    chosen = targets.select(F.col(key).alias("target_key")).distinct()
-    rows = docs.select(F.col(key).alias("key"), content.alias("text")).join(chosen, F.col("key") == F.col("target_key"), "left")
-    rows = rows.select("key", "text", F.col("target_key").isNotNull().cast("int").alias("target"),
-                       F.pmod(F.xxhash64("key", "text"), F.lit(math.ceil(size / BLOCK) or 1)).alias("block"))
+    texts = docs.select(F.col(key).alias("key"), content.alias("text"))
+    # Targets travel as rows without text to the blocks of their documents, which saves a join of all texts.
+    names = targets.where(F.col(key).isNotNull()).select(F.col(key).cast(texts.schema["key"].dataType).alias("key"),
+                                                         F.lit(None).cast("string").alias("text"))
+    spread = F.when(F.col("key").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("key"))
+    rows = texts.unionAll(names).withColumn("block", F.pmod(spread, F.lit(math.ceil(size / BLOCK) or 1)))
     counted = rows.groupBy("block").applyInArrow(count_block, "block long, gram long, target long, every long")
     same = Window.partitionBy("gram")
     sums = counted.select("block", "gram", F.sum("target").over(same).alias("target"), F.sum("every").over(same).alias("every"),
