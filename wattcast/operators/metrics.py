@@ -95,17 +95,23 @@ def align_actuals(predictions: DataFrame, actuals_wide: DataFrame) -> DataFrame:
                                              if c not in ("country_code", "hourly")])
 
 
-def interval_coverage(rearranged: DataFrame, actuals: DataFrame, low: float = 0.1,
-                      mid: float = 0.5, high: float = 0.9) -> DataFrame:
-    """Share of actuals inside the [low, high] quantile band, per model and target."""
+def band_pairs(rearranged: DataFrame, actuals: DataFrame, low: float = 0.1,
+               mid: float = 0.5, high: float = 0.9) -> DataFrame:
+    """Known actuals with the predictions at three levels, the outer two present."""
     def level(a: float) -> Column:
         return F.max(F.when(F.abs(F.col("alpha") - a) < 1e-9, F.col("prediction")))
 
     bands = (rearranged.groupBy("model", *PAIR_KEY)
                        .agg(level(low).alias("q_low"), level(mid).alias("q_mid"),
                             level(high).alias("q_high")))
-    pairs = bands.join(actuals.select(*PAIR_KEY, "actual"), PAIR_KEY, "inner").where(
+    return bands.join(actuals.select(*PAIR_KEY, "actual"), PAIR_KEY, "inner").where(
         F.col("actual").isNotNull() & F.col("q_low").isNotNull() & F.col("q_high").isNotNull())
+
+
+def interval_coverage(rearranged: DataFrame, actuals: DataFrame, low: float = 0.1,
+                      mid: float = 0.5, high: float = 0.9) -> DataFrame:
+    """Share of actuals inside the [low, high] quantile band, per model and target."""
+    pairs = band_pairs(rearranged, actuals, low, mid, high)
     a = F.col("actual")
     inside = ((F.col("q_low") <= a) & (a <= F.col("q_high"))).cast("double")
     below = F.when(F.col("q_mid").isNotNull(), (a < F.col("q_mid")).cast("double"))

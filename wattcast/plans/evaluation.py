@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattcast import session
 from wattcast.functions import timeutil as tu
+from wattcast.operators import calibration
 from wattcast.operators import constraints as cons
+from wattcast.operators import episodes
 from wattcast.operators import features as feat
 from wattcast.operators import metrics as met
 from wattcast.operators import quantiles as qt
@@ -107,6 +110,23 @@ def interval_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return met.interval_coverage(rearranged, _eval_chain(spark, tables_dir).actuals(EVAL_YEAR))
 
 
+def _calibrated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.checkpoint_dir(spark)
+    pairs = met.band_pairs(quantile_rearrange(spark, tables_dir), _eval_chain(spark, tables_dir).actuals(EVAL_YEAR))
+    # Read three times: for the hours, the scores and the tested pairs.
+    return calibration.calibrate(pairs.checkpoint())
+
+
+def interval_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later hours' 80% bands, adjusted by the margin that earlier hours needed."""
+    return _calibrated(spark, tables_dir).drop("q_low", "q_high")
+
+
+def interval_calibration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage of the later hours before and after calibration, per model and target."""
+    return calibration.coverage_report(_calibrated(spark, tables_dir))
+
+
 def target_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     chain = Chain(spark, tables_dir, time_range=tu.year_bounds_utc(2020, 2022))
     wide = chain.dataset({"train": [2020, 2022]}).select("country_code", "hourly", *feat.TARGETS)
@@ -142,6 +162,11 @@ def ledger_interval_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return met.ledger_interval_coverage(ledger_with_actuals(spark, tables_dir))
 
 
+def shared_miss_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of hours in which all ledger models miss the actual generation alike."""
+    return episodes.miss_episodes(episodes.shared_misses(ledger_with_actuals(spark, tables_dir)))
+
+
 # ---- audits --------------------------------------------------------------------
 def series_cadence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cadence_audit(Chain(spark, tables_dir).load)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattcast.functions import timeutil as tu
 from wattcast.operators import capacity as cap
+from wattcast.operators import energy
 from wattcast.operators import features as feat
 from wattcast.plans.chain import Chain
 from wattcast.sources import market, weather
@@ -87,6 +88,12 @@ def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Chain(spark, tables_dir).forecast_features
 
 
+def daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy in MWh per zone, series and Central European day."""
+    chain = Chain(spark, tables_dir)
+    return energy.daily_energy(energy.power_readings(chain.load, chain.landed.generation_mix, chain.flows))
+
+
 # ---- time functions --------------------------------------------------------
 def time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     load = Landed(spark, tables_dir).grid_load
