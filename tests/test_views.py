@@ -103,6 +103,16 @@ def test_weather_payload_validation(spark):
     assert reasons == {2: "invalid_json", 3: "no_hourly", 4: "unequal_lengths", 5: "unknown_site"}
 
 
+def test_weather_values_that_cannot_be_read(spark):
+    # Bodies are made up for the test: a text member, a malformed number and a malformed time.
+    good = '{"hourly": {"note": "text", "time": ["2024-01-01T00:00"], "cloud_cover": [7]}}'
+    bodies = [good, good.replace("[7]", '["7x"]'), good.replace("T00:00", " noon")]
+    rows = [(i, "a", ts("2024-01-02 00:00"), body) for i, body in enumerate(bodies)]
+    payloads = frame(spark, rows, schemas.WEATHER_PAYLOADS)
+    assert [(r.response_id, r.cloud_cover) for r in weather.weather_shred(payloads).collect()] == [(0, 7.0)]
+    assert {r.response_id: r.reason for r in weather.quarantine(payloads).collect()} == {1: "bad_number", 2: "bad_time"}
+
+
 def test_weather_latest_response_wins(spark):
     body = '{"hourly":{"time":["2024-01-01T00:00"],"wind_speed_10m":[%s]}}'
     payloads = frame(spark, [(1, "a", ts("2024-01-02 00:00"), body % 3),

@@ -135,3 +135,8 @@ def in_range(ts: Column | str, start: dt.datetime, end: dt.datetime) -> Column:
 def parse_utc_minute(text: Column | str) -> Column:
     """Read ``YYYY-MM-DDTHH:MM`` as a UTC instant, whatever the session zone."""
     return F.to_timestamp(F.concat(_col(text), F.lit("Z")), "yyyy-MM-dd'T'HH:mmX")
+
+
+def try_parse_utc_minute(text: Column | str) -> Column:
+    """As ``parse_utc_minute``, with NULL for a text of another form."""
+    return F.try_to_timestamp(F.concat(_col(text), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mmX"))

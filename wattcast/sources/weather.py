@@ -3,9 +3,10 @@
 A response body is a JSON object whose ``hourly`` member holds parallel arrays:
 ``time`` (``YYYY-MM-DDTHH:MM`` in UTC) and one array per variable. Parsing is
 JVM-side: ``try_parse_json`` checks that the body is strict JSON,
-``from_json`` reads ``hourly`` as ``map<string, array<string>>`` so that every
-array, known or not, can be checked against the length of ``time``, and
-``inline(arrays_zip(...))`` turns the arrays into rows in one linear pass.
+``from_json`` reads the members of ``hourly`` and then each array among them, so
+that every array, known or not, can be checked against the length of ``time``, and
+``inline(arrays_zip(...))`` turns the arrays into rows in one linear pass. A
+response with a time or number that can't be read is set aside as a whole.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from wattcast.functions import timeutil as tu
 from wattcast.operators.latest import latest_by_key
 from wattcast.schemas import WEATHER_VARIABLES
 
-HOURLY_SCHEMA = "struct<hourly: map<string, array<string>>>"
+HOURLY_SCHEMA = "struct<hourly: map<string, string>>"
 
 
 def _checked(payloads: DataFrame) -> DataFrame:
@@ -25,14 +26,24 @@ def _checked(payloads: DataFrame) -> DataFrame:
     parsed = payloads.select(
         "response_id", "loc", "fetched_at",
         F.try_parse_json("payload").isNotNull().alias("_valid"),
-        F.from_json("payload", HOURLY_SCHEMA).getField("hourly").alias("_hourly"))
+        F.from_json("payload", HOURLY_SCHEMA).getField("hourly").alias("_members"))
+    arrays = F.map_filter("_members", lambda _, text: text.startswith("["))
+    parsed = parsed.select("response_id", "loc", "fetched_at", "_valid", F.transform_values(
+        arrays, lambda _, text: F.from_json(text, "array<string>")).alias("_hourly"))
     hourly = F.col("_hourly")
     times = hourly.getItem("time")
     lengths_agree = F.forall(F.map_values(hourly), lambda arr: F.size(arr) == F.size(times))
+    bad_time = F.exists(times, lambda t: t.isNotNull() & tu.try_parse_utc_minute(t).isNull())
+    bad_number = F.lit(False)
+    for name in WEATHER_VARIABLES:
+        unread = F.exists(hourly.getItem(name), lambda v: v.isNotNull() & v.try_cast("double").isNull())
+        bad_number = bad_number | F.coalesce(unread, F.lit(False))
     reason = (F.when(~F.col("_valid"), F.lit("invalid_json"))
                .when(hourly.isNull(), F.lit("no_hourly"))
                .when(times.isNull(), F.lit("no_time"))
-               .when(~lengths_agree, F.lit("unequal_lengths")))
+               .when(~lengths_agree, F.lit("unequal_lengths"))
+               .when(bad_time, F.lit("bad_time"))
+               .when(bad_number, F.lit("bad_number")))
     return parsed.withColumn("reason", reason)
 
 
