@@ -287,6 +287,14 @@ def test_shared_passages_share_fingerprints(documents):
     assert rows[0].w == rows[1].w == "" and rows[5].w == rows[6].w and rows[3].near == 1.0 and rows[0].near == 0.0
 
 
+def test_short_texts_keep_fingerprints_when_a_quarter_is_replaced():
+    for size in range(30, 201):
+        text = prose(size, 200)
+        own, edited, inside = (set(fingerprints.winnow(t)[0]) for t in (
+            text[:size], text[:size - size // 4] + prose(size + 500, 200)[:size // 4], prose(7, 90) + text[:size] + prose(8, 90)))
+        assert own & edited and own & inside, size
+
+
 # Language-model scores
 
 def test_documents_like_the_target_score_lower(documents):
