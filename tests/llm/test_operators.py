@@ -144,6 +144,16 @@ def test_join_keeps_one_of_each_class(documents):
     assert jaccard_join.join_similar(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_count_as_one_document(documents):
+    words = prose(1, 150).split()
+    docs = documents([" ".join(words), " ".join([*words[:-1], "altered"]), " ".join(words), prose(2, 60), None])
+    repeated = docs.unionAll(docs).unionAll(docs.where("doc_id < 2"))
+    rows = jaccard_join.join_similar(repeated).collect()
+    assert len(rows) == 12
+    assert {(r.doc_id, r.class_id, r.n_links) for r in rows} == {(0, 0, 2), (1, 0, 2), (2, 0, 2), (3, 3, 0), (4, 4, 0)}
+    assert sorted(r.doc_id for r in jaccard_join.keep_one(repeated).collect()) == [0, 3, 4]
+
+
 # Secrets
 
 # These credentials are made up for the test.

@@ -13,7 +13,8 @@ Nothing grows with the square of a group but the comparisons inside it: buckets
 return a link count and one edge per text, never pairs.
 
 Edge cases: NULL and wordless texts form a class of their own each; a text of
-fewer than five words is one run; rows with equal ids are judged as one text each.
+fewer than five words is one run; a row that is repeated with its id and text
+counts as one document.
 """
 
 from __future__ import annotations
@@ -187,7 +188,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
     prepare(docs.sparkSession)
     content = F.col(text)
     signed = docs.select(F.col(key).cast("long").alias("id"), sets(content, n).alias("s")).select("id", "s.*").checkpoint()
-    groups = signed.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"))
+    groups = signed.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("rep"), F.count_distinct("id").alias("copies"))
     groups = groups.checkpoint()
     reps = signed.join(groups.select(F.col("rep").alias("id")), "id", "left_semi").select(F.col("id").alias("rep"), "signature")
     found = buckets(reps.dropDuplicates(["rep"]), runs_needed(similarity, recall), small, levels, similarity)
@@ -199,7 +200,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
         return lambda texts: [(run_hashes(t, words, n).tobytes(),) for t in texts]
 
     hashes = (docs.select(F.col(key).cast("long").alias("rep"), per_text(content, "hashes binary", start)["hashes"].alias("hashes"))
-              .join(paths, "rep"))
+              .join(paths, "rep").dropDuplicates(["rep", "hashes"]))
     split = F.ceil(F.col("n") / block).cast("int")
     part = F.pmod(F.xxhash64("rep"), split).cast("int")
     rows = found.distinct().select("path", "rep", part.alias("part"), F.explode(F.sequence(F.lit(0), split - 1)).alias("other"))
@@ -218,6 +219,9 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each class of similar texts, the one with the smallest id."""
+    """One document of each class of similar texts, the one with the smallest id; a repeated row is kept once."""
     extra = join_similar(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    # Only repeated ids call for a shuffle of the texts.
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
