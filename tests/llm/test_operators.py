@@ -101,6 +101,20 @@ def test_marginals_match_enumeration():
     assert np.allclose(toxicity.marginals(emissions, moves)[0][0], expected)
 
 
+def test_toxic_marginals_do_not_depend_on_the_place_in_the_text():
+    # Made-up words: a weak one between two strong ones is toxic by its neighbours only.
+    strength = {"grumbolt": 3.0, "snarvik": -1.0}
+    moves = np.array([[1.0, -2.0], [-2.0, 2.0]])
+    span, found = "grumbolt snarvik snarvik grumbolt".split(), []
+    texts = [" ".join(["plain"] * at + span + ["plain"] * (150 - at)) for at in range(40, 110)]
+    _, probability, lengths = toxicity.expected_toxic(texts, lambda w: strength.get(w, -3.0), moves)
+    for i, at in enumerate(range(40, 110)):
+        found.append(probability[i * lengths[0] + at:][:4])
+    assert np.allclose(found, found[0], atol=1e-6)
+    whole = np.array([[strength.get(w, -3.0) for w in texts[0].split()] + [-30.0]])
+    assert np.allclose(probability[:lengths[0]], toxicity.marginals(whole, moves)[0][0, :-1])
+
+
 def test_toxicity_of_odd_texts(documents):
     texts, labels = toxic_corpus()
     rows = by_id(documents(ODD_TEXTS).select(

@@ -4,7 +4,8 @@ Training takes a bounded sample of labelled documents. Words and word beginnings
 that occur in toxic documents far more often than chance label the tokens of
 those documents; the field learns weights for a token's word and beginnings and
 for the transitions between labels. Scoring runs the forward-backward recursion
-over chains of tokens. The marginals give the offending offsets and their sum,
+over chains of tokens and carries its messages from each chain to the next of the
+same text. The marginals give the offending offsets and their sum,
 the expected number of toxic tokens, gives the document's score through a
 logistic curve fitted on the same sample.
 
@@ -61,21 +62,43 @@ def chains(lengths: np.ndarray) -> tuple[np.ndarray, int]:
     return np.repeat(starts * CHAIN, lengths) + offset, int(rows.sum())
 
 
-def marginals(emissions: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of the toxic label at every place of each chain (rows), and the expected moves.
+def messages(odds: np.ndarray, move: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward and backward messages along chains (columns), as odds of toxic against clean.
 
-    With two labels, forward and backward messages are odds of toxic against clean.
+    ``follows`` tells which chains but the first go on where the one before them ends. Their messages
+    are passed on until they settle, which takes few sweeps as chains forget what lies far away.
     """
-    n, length = emissions.shape
-    odds, move = np.exp(emissions.T), np.exp(moves)
+    length, n = odds.shape
     forward, backward = np.empty((length, n)), np.ones((length, n))
+
+    def ahead(before: np.ndarray) -> np.ndarray:
+        return (move[0, 1] + before * move[1, 1]) / (move[0, 0] + before * move[1, 0])
+
+    def back(after: np.ndarray) -> np.ndarray:
+        return (move[1, 0] + move[1, 1] * after) / (move[0, 0] + move[0, 1] * after)
+
     forward[0] = odds[0]
-    for t in range(1, length):
-        before = forward[t - 1]
-        forward[t] = odds[t] * (move[0, 1] + before * move[1, 1]) / (move[0, 0] + before * move[1, 0])
-    for t in range(length - 2, -1, -1):
-        after = odds[t + 1] * backward[t + 1]
-        backward[t] = (move[1, 0] + move[1, 1] * after) / (move[0, 0] + move[0, 1] * after)
+    for _ in range(n):
+        for t in range(1, length):
+            forward[t] = odds[t] * ahead(forward[t - 1])
+        first = np.where(follows, odds[0, 1:] * ahead(forward[-1, :-1]), odds[0, 1:])
+        if np.allclose(first, forward[0, 1:], rtol=1e-9, atol=0):
+            break
+        forward[0, 1:] = first
+    for _ in range(n):
+        for t in range(length - 2, -1, -1):
+            backward[t] = back(odds[t + 1] * backward[t + 1])
+        last = np.where(follows, back(odds[0, 1:] * backward[0, 1:]), 1.0)
+        if np.allclose(last, backward[-1, :-1], rtol=1e-9, atol=0):
+            break
+        backward[-1, :-1] = last
+    return forward, backward
+
+
+def marginals(emissions: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the toxic label at every place of separate chains (rows), and the expected moves."""
+    odds, move = np.exp(emissions.T), np.exp(moves)
+    forward, backward = messages(odds, move, np.zeros(len(emissions) - 1, bool))
     both = forward * backward
     before, after = forward[:-1], odds[1:] * backward[1:]
     pair = np.stack([np.full_like(before, move[0, 0]), move[0, 1] * after, move[1, 0] * before,
@@ -197,11 +220,15 @@ def expected_toxic(texts: list[str], emission, moves: np.ndarray) -> tuple[np.nd
     if not lengths.sum():
         return np.zeros(len(texts)), np.zeros(0), lengths
     values = np.fromiter((e for words in found for e in map(emission, words)), float, lengths.sum())
-    places, n = chains(lengths)
+    # A clean place ends every text, also one that would fill its chains.
+    places, n = chains(lengths + 1)
+    places = np.delete(places, np.cumsum(lengths + 1) - 1)
     cells = np.full(n * CHAIN, -30.0)
     cells[places] = values
-    probability = np.concatenate([marginals(part, moves)[0].ravel() for part in
-                                  np.array_split(cells.reshape(n, CHAIN), -(-n // 4096))])[places]
+    owner = np.repeat(np.arange(len(texts)), lengths // CHAIN + 1)
+    forward, backward = messages(np.exp(cells.reshape(n, CHAIN).T), np.exp(moves), owner[1:] == owner[:-1])
+    both = (forward * backward).T.ravel()[places]
+    probability = both / (1 + both)
     ends = np.cumsum(lengths)
     # Tokens that are hardly toxic don't add up, however long the text is.
     sums = np.concatenate([[0.0], np.cumsum(np.where(probability > 0.2, probability, 0))])
