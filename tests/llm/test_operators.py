@@ -287,6 +287,14 @@ def test_licence_phrases_and_edited_notices(documents):
     assert rows[at + 3].spans.startswith("gpl:0:26") and rows[at + 3].n_words == 4
 
 
+def test_edited_notice_before_an_exact_one_is_found():
+    find = licenses.Finder(licenses.NOTICES)
+    edited, exact = "released under thx mit license", "released under the mit license"
+    for text in (f"{edited} or {exact}", f"{exact} or {edited}", f"{edited} {exact} {edited}"):
+        starts = [m.start() for m in re.finditer("released", text)]
+        assert [(m["start"], m["end"]) for m in find(text)[1]] == [(a, a + len(exact)) for a in starts]
+
+
 # Fingerprints
 
 def test_winnowing_keeps_the_rightmost_least_hash():

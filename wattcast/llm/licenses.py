@@ -81,6 +81,16 @@ class Finder:
         self.verify = [regex.compile(rf"(?<![^ ])(?b:(?:{regex.escape(n.words, literal_spaces=True)}){{e<={n.edits}}})(?![^ ])")
                        for n in notices]
 
+    def places(self, i: int, line: str, low: int, high: int) -> list:
+        """Matches of a notice between two places: the best one, then those before and after it."""
+        parts, found = [(low, high)], []
+        while parts:
+            low, high = parts.pop()
+            if match := self.verify[i].search(line, low, high):
+                found.append(match)
+                parts += [(low, match.start()), (match.end(), high)]
+        return found
+
     def __call__(self, text: str) -> tuple:
         """Word count and matches (label, exact phrase, first word, end word, start, end, likeness)."""
         words = text.encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
@@ -99,7 +109,7 @@ class Finder:
         for i, spans in windows.items():
             notice = self.notices[i]
             for low, high in spans:
-                for m in self.verify[i].finditer(line, low, min(high, len(line))):
+                for m in self.places(i, line, low, min(high, len(line))):
                     first = line.count(" ", 0, m.start() + (line[m.start()] == " ")) - 1
                     last = line.count(" ", 0, m.end() - (line[m.end() - 1] == " ")) - 1
                     matches.append((notice.label, not notice.edits, first, last + 1,
