@@ -3,7 +3,9 @@
 Each document is measured once. The measures of a (language, source) group feed
 mergeable quantile sketches, whose median and quartiles give the group's upper
 fences; sketches of small groups are replaced by their language's merged
-sketch, or by the merged sketch of all documents. A document is kept when it
+sketch, or by the merged sketch of all documents. In mostly clean groups the
+quartiles lie closer than the least spreads, so that a fence is a fixed distance
+above the group's median. A document is kept when it
 passes the fixed base rules and lies under every fence of its group.
 
 Edge cases: NULL text counts as no words and fails the base rules; a NULL
