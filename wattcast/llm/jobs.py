@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm import (byte_bpe, domain_score, jaccard_join, licenses, packing, quality, secrets, text, token_counts,
-                          toxicity)
+from wattcast.llm import (byte_bpe, domain_score, jaccard_join, licenses, packing, quality, repeats, secrets, text,
+                          token_counts, toxicity)
 
 # Every fifth document by checksum is held out from training.
 FOLDS = 5
@@ -76,3 +76,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return quality.score_documents(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that an earlier document has too."""
+    rows = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    return rows.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
