@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm import (byte_bpe, domain_score, jaccard_join, licenses, packing, quality, repeats, secrets, text,
-                          token_counts, toxicity)
+from wattcast.llm import (byte_bpe, domain_score, jaccard_join, licenses, packing, phrases, quality, repeats, secrets,
+                          text, token_counts, toxicity)
 
 # Every fifth document by checksum is held out from training.
 FOLDS = 5
@@ -83,3 +83,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = repeats.remove_repeats(table(spark, tables_dir, "documents"))
     return rows.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together best."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
