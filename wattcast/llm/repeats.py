@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.llm.suffix_sort import deep_shallow
-from wattcast.llm.text import prepare, sample_by_id
+from wattcast.llm.text import prepare, sample_by_id, shuffles_freed
 
 ANCHOR = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -267,9 +267,10 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         if held:
             yield out()
 
-    packed = rows.mapInArrow(cut, "bucket long, pieces long, size long, packed binary")
-    spans = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, "key long, mark long, start long, end long")
-    return spans.groupBy("key", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    with shuffles_freed(spark):
+        packed = rows.mapInArrow(cut, "bucket long, pieces long, size long, packed binary")
+        spans = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, "key long, mark long, start long, end long")
+        return spans.groupBy("key", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans")).checkpoint()
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 50) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,6 +70,18 @@ def prepare(spark: SparkSession) -> None:
     session.checkpoint_dir(spark)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Inside, every query that ends gives back the disk of its shuffles, for results that are checkpointed and read again."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def sample_by_id(rows: DataFrame, key: str, most: int) -> DataFrame:
     """At most ``most`` keys, the same ones on every run: the lowest by hash."""
     return rows.select(key).distinct().orderBy(F.xxhash64(key), key).limit(most)
