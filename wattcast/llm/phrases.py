@@ -37,6 +37,8 @@ READ = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS.encode(), b"abcd
 CHUNK, SLICE, BUCKET = 3_000_000, 1 << 20, 2_000_000
 # Side of a tile, tiles that may be crowded along each side, and pairs from which a tile is.
 TILE, CROWDED_SIDE, CROWDED = 1024, 64, 1 << 17
+# Parts that are ranked apart before a language's final order.
+PARTS = 64
 # Bits of the filter that tells tasks which pairs may be frequent: 8 MB.
 FILTER_BITS = 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -321,6 +323,9 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     alone = twos.join(around, ["lang", "id"], "left").where(F.coalesce(100 * F.col("longer") < contained * F.col("a"), F.lit(True)))
     columns = ["lang", "phrase", "a", "l", "r", "score"]
     found = alone.withColumn("score", cut_score("a", "l", "r")).select(columns).unionAll(threes.select(columns))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    # First the best of each of a fixed number of parts, so that the final order meets a bounded number of phrases.
+    best = [Window.partitionBy("lang", *part).orderBy(F.desc("score"), F.desc("a"), "phrase") for part in (["part"], [])]
+    found = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    found = found.withColumn("rank", F.row_number().over(best[0])).where(F.col("rank") <= most)
+    ranked = found.withColumn("rank", F.row_number().over(best[1])).where(F.col("rank") <= most)
     return ranked.join(F.broadcast(totals), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
