@@ -59,3 +59,8 @@ def test_odd_rows_match_reference(spark, odd_dir, name):
             JOBS[name](spark, odd_dir).collect()
         return
     assert_same(JOBS[name](spark, odd_dir), con, sql, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["time_window", "forecast_vs_actual", "model_comparison"])
+def test_default_windows_hold_rows(spark, mid_dir, name):
+    assert not JOBS[name](spark, mid_dir).isEmpty()

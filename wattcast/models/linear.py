@@ -24,9 +24,9 @@ from wattcast.operators.scaling import Scaler
 from wattcast.schemas import FEATURES, TARGETS
 
 
-def _sums(train: DataFrame) -> dict[int, dict]:
-    rows = usable(train, "train").select(
-        "features", F.posexplode("targets").alias("t", "y"))
+def moments(rows: DataFrame, *by: str) -> DataFrame:
+    """Counts and sums of products that a fit needs, per ``by`` and target number ``t``."""
+    rows = usable(rows).select("features", *by, F.posexplode("targets").alias("t", "y"))
     rows = rows.where(F.col("y").isNotNull() & ~F.isnan("y"))
     x = [F.get("features", i) for i in range(N_FEATURES)]
     y = F.col("y")
@@ -35,10 +35,11 @@ def _sums(train: DataFrame) -> dict[int, dict]:
     aggs += [F.sum(x[i] * y).alias(f"sxy{i}") for i in range(N_FEATURES)]
     aggs += [F.sum(x[i] * x[j]).alias(f"sxx{i}_{j}")
              for i in range(N_FEATURES) for j in range(i, N_FEATURES)]
-    return {r["t"]: r.asDict() for r in rows.groupBy("t").agg(*aggs).collect()}
+    return rows.groupBy(*by, "t").agg(*aggs)
 
 
-def _solve(s: dict, rcond: float = 1e-12) -> tuple[float, np.ndarray]:
+def solve(s: dict, rcond: float = 1e-12, standardise: bool = False) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients; ``standardise`` solves for features scaled by their own spread and scales back."""
     n = s["n"]
     sx = np.array([s[f"sx{i}"] for i in range(N_FEATURES)])
     sxy = np.array([s[f"sxy{i}"] for i in range(N_FEATURES)])
@@ -49,7 +50,12 @@ def _solve(s: dict, rcond: float = 1e-12) -> tuple[float, np.ndarray]:
     mx, my = sx / n, s["sy"] / n
     gram = sxx - n * np.outer(mx, mx)
     cross = sxy - n * mx * my
-    beta = np.linalg.pinv(gram, rcond=rcond, hermitian=True) @ cross
+    scale = np.ones(N_FEATURES)
+    if standardise:
+        spread = np.sqrt(np.maximum(np.diag(gram), 0) / n)
+        scale = np.where(spread > 1e-7 * np.abs(mx), spread, 1.0)
+        scale[scale == 0] = 1.0
+    beta = np.linalg.pinv(gram / np.outer(scale, scale), rcond=rcond, hermitian=True) @ (cross / scale) / scale
     return float(my - mx @ beta), beta
 
 
@@ -91,11 +97,11 @@ class LinearModel:
 
 
 def fit(prepared: DataFrame, scaler: Scaler) -> LinearModel:
-    sums = _sums(prepared)
+    sums = {r["t"]: r.asDict() for r in moments(prepared.where("split = 'train'")).collect()}
     intercept, coef = [], []
     for t in range(len(TARGETS)):
         if t in sums and sums[t]["n"] > 0:
-            b0, b = _solve(sums[t])
+            b0, b = solve(sums[t])
             intercept.append(b0)
             coef.append([float(v) for v in b])
         else:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -85,7 +86,8 @@ class TreeModel:
 
 
 def fit(spark: SparkSession, prepared: DataFrame, scaler: Scaler, kind: str,
-        settings: dict | None = None) -> TreeModel:
+        settings: dict | None = None, targets: Sequence[int] = tuple(range(len(TARGETS)))) -> TreeModel:
+    """Fits the given target numbers on the rows of split 'train'."""
     estimator_cls, _, defaults = KINDS[kind]
     params = {**defaults, **(settings or {})}
     if kind == "gradient_boosting":
@@ -102,5 +104,5 @@ def fit(spark: SparkSession, prepared: DataFrame, scaler: Scaler, kind: str,
         return t, est.fit(data)
 
     with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
-        models = {t: m for t, m in pool.map(one, range(len(TARGETS))) if m is not None}
+        models = {t: m for t, m in pool.map(one, targets) if m is not None}
     return TreeModel(kind, models, scaler.subset([*FEATURES, *TARGETS]), params)

@@ -1,4 +1,4 @@
 -- uses: forecast_features
--- Feature rows in the half-open window [2024-03-01, 2024-04-01).
+-- Feature rows in the half-open window [2024-11-30 18:00, 2024-12-31 18:00).
 SELECT hourly, country_code, net_balance, renewable_share_percent FROM forecast_features
-WHERE hourly >= TIMESTAMP '2024-03-01 00:00:00' AND hourly < TIMESTAMP '2024-04-01 00:00:00'
+WHERE hourly >= TIMESTAMP '2024-11-30 18:00:00' AND hourly < TIMESTAMP '2024-12-31 18:00:00'

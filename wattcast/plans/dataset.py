@@ -54,6 +54,14 @@ class Prepared:
         return self.rows.where(F.col("split") == name)
 
 
+def scaled_rows(wide: DataFrame, scaler: scaling.Scaler) -> DataFrame:
+    """Model rows with scaled features and targets; the targets of split 'test' stay as they are."""
+    x = scaler.subset(FEATURES).transform(F.array(*FEATURES))
+    y_raw = F.array(*TARGETS)
+    y = F.when(F.col("split") == "test", y_raw).otherwise(scaler.subset(TARGETS).transform(y_raw))
+    return wide.select(*KEY, "split", x.alias("features"), y.alias("targets"))
+
+
 def prepare(spark: SparkSession, tables_dir: str, root: str | None = None,
             splits=None) -> Prepared:
     """Build and store the prepared dataset; fails on duplicate capacity snapshots."""
@@ -62,15 +70,17 @@ def prepare(spark: SparkSession, tables_dir: str, root: str | None = None,
     first = min(r[0] for r in ranges.values())
     last = max(r[1] for r in ranges.values())
     chain = Chain(spark, tables_dir, time_range=tu.year_bounds_utc(first, last))
-    chain.dataset(splits).write.mode("overwrite").partitionBy("split").parquet(f"{root}/dataset")
+    return prepare_rows(chain.dataset(splits), root)
+
+
+def prepare_rows(wide: DataFrame, root: str) -> Prepared:
+    """Store wide model rows, the statistics of their training rows and the scaled rows."""
+    spark = wide.sparkSession
+    wide.write.mode("overwrite").partitionBy("split").parquet(f"{root}/dataset")
     wide = spark.read.parquet(f"{root}/dataset")
     scaling.fit(wide.where(F.col("split") == "train")).write.mode("overwrite").parquet(f"{root}/scaler")
     scaler = scaling.Scaler.from_stats(spark.read.parquet(f"{root}/scaler"), [*FEATURES, *TARGETS])
-    x = scaler.subset(FEATURES).transform(F.array(*FEATURES))
-    y_raw = F.array(*TARGETS)
-    y = F.when(F.col("split") == "test", y_raw).otherwise(scaler.subset(TARGETS).transform(y_raw))
-    prepared = wide.select(*KEY, "split", x.alias("features"), y.alias("targets"))
-    prepared.write.mode("overwrite").partitionBy("split").parquet(f"{root}/prepared")
+    scaled_rows(wide, scaler).write.mode("overwrite").partitionBy("split").parquet(f"{root}/prepared")
     return Prepared(spark, root, scaler)
 
 

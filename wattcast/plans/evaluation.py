@@ -80,7 +80,7 @@ def _window(df: DataFrame, start, end) -> DataFrame:
 
 
 def forecast_vs_actual(spark: SparkSession, tables_dir: str, model: str = "linear",
-                       start="2024-06-01", end="2024-07-01") -> DataFrame:
+                       start="2024-11-30T18:00:00", end="2024-12-31T18:00:00") -> DataFrame:
     rng = (tu.utc_instant(start), tu.utc_instant(end))
     preds = met.point_predictions(Landed(spark, tables_dir).model_predictions)
     preds = _window(preds.where(F.col("model") == model), *rng)
@@ -88,8 +88,8 @@ def forecast_vs_actual(spark: SparkSession, tables_dir: str, model: str = "linea
     return met.forecast_vs_actual(preds, actuals)
 
 
-def model_comparison(spark: SparkSession, tables_dir: str, start="2024-06-01",
-                     end="2024-07-01", models=tuple(POINT_MODELS)) -> DataFrame:
+def model_comparison(spark: SparkSession, tables_dir: str, start="2024-11-30T18:00:00",
+                     end="2024-12-31T18:00:00", models=tuple(POINT_MODELS)) -> DataFrame:
     rng = (tu.utc_instant(start), tu.utc_instant(end))
     preds = _window(met.point_predictions(Landed(spark, tables_dir).model_predictions), *rng)
     actuals = _window(_eval_chain(spark, tables_dir).actuals(EVAL_YEAR), *rng)

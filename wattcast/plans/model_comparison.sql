@@ -1,8 +1,8 @@
 -- uses: predictions, actuals
--- Five models' point forecasts next to the actuals in June 2024.
+-- Five models' point forecasts next to the actuals from 30 November 18:00 to 31 December 2024 18:00.
 WITH p AS (SELECT * FROM predictions WHERE alpha IS NULL
-             AND hourly >= TIMESTAMP '2024-06-01' AND hourly < TIMESTAMP '2024-07-01'),
-a AS (SELECT * FROM actuals WHERE hourly >= TIMESTAMP '2024-06-01' AND hourly < TIMESTAMP '2024-07-01'),
+             AND hourly >= TIMESTAMP '2024-11-30 18:00:00' AND hourly < TIMESTAMP '2024-12-31 18:00:00'),
+a AS (SELECT * FROM actuals WHERE hourly >= TIMESTAMP '2024-11-30 18:00:00' AND hourly < TIMESTAMP '2024-12-31 18:00:00'),
 k AS (SELECT country_code, hourly, target FROM a
       UNION SELECT country_code, hourly, target FROM p
             WHERE model IN ('linear', 'random_forest', 'gradient_boosting', 'mlp', 'transformer'))

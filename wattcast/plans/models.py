@@ -8,14 +8,17 @@ and returns them read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.models import linear, quantile_boost, trees
 from wattcast.models.base import check_model_type, with_null_alpha
 from wattcast.plans import networks
-from wattcast.plans.dataset import Prepared, prepare
+from wattcast.plans.dataset import prepare
 from wattcast.operators import quantiles as qt
+from wattcast.operators.scaling import Scaler
 from wattcast.schemas import TARGETS
 from wattcast.session import run_location
 from wattcast.sources import store
@@ -23,13 +26,15 @@ from wattcast.sources import store
 PREDICTION_COLUMNS = ["model", "country_code", "hourly", "target", "prediction"]
 
 
-def fit_model(spark: SparkSession, prepared: Prepared, model_type: str, settings: dict | None = None):
+def fit_model(spark: SparkSession, rows: DataFrame, scaler: Scaler, model_type: str, settings: dict | None = None,
+              targets: Sequence[int] = tuple(range(len(TARGETS)))):
+    """Fits the given target numbers on the rows of split 'train', which ``scaler`` has scaled."""
     check_model_type(model_type)
     if model_type == "linear":
         if settings:
             raise ValueError("the linear model takes no settings")
-        return linear.fit(prepared.rows, prepared.scaler)
-    return trees.fit(spark, prepared.rows, prepared.scaler, model_type, settings)
+        return linear.fit(rows, scaler)
+    return trees.fit(spark, rows, scaler, model_type, settings, targets)
 
 
 def load_model(spark: SparkSession, model_type: str, path: str):
@@ -43,7 +48,7 @@ def forecast(spark: SparkSession, tables_dir: str, model_type: str, settings: di
     check_model_type(model_type)
     root = (location or run_location(spark, model_type)).rstrip("/")
     prepared = prepare(spark, tables_dir, f"{root}/prepared")
-    model = fit_model(spark, prepared, model_type, settings)
+    model = fit_model(spark, prepared.rows, prepared.scaler, model_type, settings)
     model.save(spark, f"{root}/model")
     preds = model.predict(prepared.split("test"))
     store.save_predictions(with_null_alpha(preds), f"{root}/predictions")
@@ -86,7 +91,7 @@ def batch_score(spark: SparkSession, tables_dir: str, model_type: str = "linear"
         model = load_model(spark, model_type, model_path)
         rows = prepared.scaled_by(model.scaler)
     else:
-        model = fit_model(spark, prepared, model_type)
+        model = fit_model(spark, prepared.rows, prepared.scaler, model_type)
     scored = model.predict(rows, keep=("split",))
     return scored.select("model", "country_code", "hourly", "split", "target", "prediction")
 

@@ -14,6 +14,7 @@ from wattcast.functions import timeutil as tu
 from wattcast.operators import capacity as cap
 from wattcast.operators import energy
 from wattcast.operators import features as feat
+from wattcast.operators import point_in_time as pit
 from wattcast.plans.chain import Chain
 from wattcast.sources import market, weather
 from wattcast.sources.landed import Landed
@@ -122,8 +123,8 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_window(spark: SparkSession, tables_dir: str,
-                start: dt.datetime | str = "2024-03-01T00:00:00",
-                end: dt.datetime | str = "2024-04-01T00:00:00") -> DataFrame:
+                start: dt.datetime | str = "2024-11-30T18:00:00",
+                end: dt.datetime | str = "2024-12-31T18:00:00") -> DataFrame:
     rng = (tu.utc_instant(start), tu.utc_instant(end))
     chain = Chain(spark, tables_dir, time_range=tu.whole_hours(*rng) if rng[0] < rng[1] else None)
     rows = feat.time_window(chain.forecast_features, *rng)
@@ -182,3 +183,9 @@ def combined_capacity_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _with_capacity(spark, tables_dir)
     return rows.select("country_code", "hourly",
                        cap.combined_capacity_factor().alias("renewable_total_capacity_factor"))
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-ahead features that use only what had landed when the forecast was issued."""
+    chain = Chain(spark, tables_dir)
+    return pit.point_in_time_features(chain.hourly_load, chain.landed.grid_load, chain.landed.generation_mix)
