@@ -348,3 +348,31 @@ def test_domain_scores_do_not_depend_on_blocks(documents, monkeypatch):
     parts = by_id(domain_score.score_documents(docs, docs.where("doc_id < 9")))
     assert len(parts) == len(whole) == docs.count()
     assert all(parts[i].score == pytest.approx(whole[i].score) for i in whole)
+
+
+def test_losses_match_a_brute_force_bigram_model(documents, monkeypatch):
+    monkeypatch.setattr(domain_score, "BLOCK", 1500)
+    texts = ["a b a b c", "a b", "c a  b\tB", "x y z", None, "é é a", *[prose(i % 7, 40) for i in range(30)]]
+    docs = documents(texts)
+    rows = by_id(domain_score.score_documents(docs, docs.where("doc_id < 12")))
+    words = [(t or "").lower().split() for t in texts]
+
+    def loss(number, members):
+        others = [words[i] for i in members if i != number]
+        every = [words[i] for i in range(len(texts)) if i != number]
+        single, pairs, before = Counter(), Counter(), Counter()
+        for own in others:
+            single.update(own)
+            pairs.update(zip([None, *own], own, strict=False))
+            before.update([None, *own])
+        shared, n = Counter(w for own in every for w in own), sum(map(len, every))
+        total = 0.0
+        for first, second in zip([None, *words[number]], words[number], strict=False):
+            base = (single[second] + domain_score.WORD_PRIOR * (shared[second] + 0.5) / (n + 1)) / (single.total() + domain_score.WORD_PRIOR)
+            total -= np.log((pairs[first, second] + domain_score.PAIR_PRIOR * base) / (before[first] + domain_score.PAIR_PRIOR))
+        return total / len(words[number])
+
+    for i in range(len(texts)):
+        if words[i]:
+            assert rows[i].target_loss == pytest.approx(loss(i, range(12))), i
+            assert rows[i].background_loss == pytest.approx(loss(i, range(len(texts)))), i
