@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -376,3 +377,19 @@ def test_losses_match_a_brute_force_bigram_model(documents, monkeypatch):
         if words[i]:
             assert rows[i].target_loss == pytest.approx(loss(i, range(12))), i
             assert rows[i].background_loss == pytest.approx(loss(i, range(len(texts)))), i
+
+
+# Very long strings
+
+def test_a_million_characters_take_time_in_proportion(documents):
+    started = time.monotonic()
+    rng = random.Random(1)
+    unbroken, *keys = ("".join(rng.choices("ghijkqxz0123XYZ", k=n)) for n in (1_000_000, *[30] * 20))
+    # The keys are made up; they show what a random string looks like.
+    docs = documents([f"token = {keys[0]} {unbroken}", "released under thx mit license or " * 30_000, *[f"token = {k}" for k in keys],
+                      "_".join(prose(1, 3000).split()).replace("_ba", " ba")])
+    found = by_id(secrets.scan(docs))
+    assert found[0].spans == "assign:0:38,random:39:1000039" and found[2].n_assign == 1
+    notices = by_id(licenses.summarise(licenses.find_notices(docs)))
+    assert notices[1].n_base == 30_000 and notices[1].spans.count("mit:") == 60_000 and notices[0].n_words == 3
+    assert time.monotonic() - started < 60

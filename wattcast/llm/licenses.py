@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,17 +102,19 @@ class Finder:
                 edits, start = self.notices[i].edits, end + 1 - length - at
                 low, high = max(0, start - edits), start + len(self.notices[i].words) + edits + 2
                 spans = windows.setdefault(i, [])
-                if edits and spans and low <= spans[-1][1]:
+                # Neighbouring windows are searched together, up to a few notices: a search rereads its window for every match.
+                if edits and spans and low <= spans[-1][1] and high - spans[-1][0] <= TOGETHER * len(self.notices[i].words):
                     spans[-1] = [min(low, spans[-1][0]), max(high, spans[-1][1])]
                 else:
                     spans.append([low, high])
         matches = []
+        spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32) if windows else []
         for i, spans in windows.items():
             notice = self.notices[i]
             for low, high in spans:
                 for m in self.places(i, line, low, min(high, len(line))):
-                    first = line.count(" ", 0, m.start() + (line[m.start()] == " ")) - 1
-                    last = line.count(" ", 0, m.end() - (line[m.end() - 1] == " ")) - 1
+                    first, last = (int(n) - 1 for n in np.searchsorted(spaces, (
+                        m.start() + (line[m.start()] == " "), m.end() - (line[m.end() - 1] == " "))))
                     matches.append((notice.label, not notice.edits, first, last + 1,
                                     1 - sum(m.fuzzy_counts) / len(notice.words)))
         if matches:
@@ -121,6 +124,8 @@ class Finder:
         return len(words), [dict(zip(FIELDS, m)) for m in matches]
 
 
+# Length of a joint search window, in lengths of the notice.
+TOGETHER = 8
 FIELDS = ("label", "exact", "first_word", "end_word", "start", "end", "likeness")
 RESULT = ("n_words long, matches array<struct<label:string,exact:boolean,first_word:long,end_word:long,"
           "start:long,end:long,likeness:double>>")

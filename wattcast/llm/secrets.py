@@ -68,13 +68,12 @@ def base_spans(text: Column) -> Column:
 
 def pairs(text: Column) -> Column:
     """Codes of neighbouring characters as ``first * CODES + second``; other than ASCII counts as 0."""
-    def code(at: Column) -> Column:
-        c = F.ascii(F.substring(text, at, F.lit(1)))
-        return F.when(c < CODES, c).otherwise(0)
+    def code(character: Column) -> Column:
+        return F.when(F.ascii(character) < CODES, F.ascii(character)).otherwise(0)
 
-    return F.when(F.length(text) > 1, F.transform(F.sequence(F.lit(1), F.length(text) - 1),
-                                                   lambda i: code(i) * CODES + code(i + 1))
-                  ).otherwise(F.array().cast("array<int>"))
+    # The text is cut into characters once, so that the work grows with its length alone.
+    codes = F.transform(F.split(text, ""), code)
+    return F.array_compact(F.zip_with(codes, F.slice(codes, F.lit(2), F.greatest(F.length(text), F.lit(1))), lambda a, b: a * CODES + b))
 
 
 def fit_ratio(samples: DataFrame, string: str = "string", random: str = "random", smooth: float = 0.5) -> list[float]:
