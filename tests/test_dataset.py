@@ -81,3 +81,12 @@ def test_positions_count_rows_not_hours(spark):
     hours = [ts("2024-01-01 00:00"), ts("2024-03-01 00:00"), ts("2024-03-01 01:00")]
     out = number_rows(_rows(spark, {"Z1": hours}), block_hours=24).orderBy("hourly").collect()
     assert [r["position"] for r in out] == [1, 2, 3]
+
+
+def test_contiguous_sequences_leave_out_gaps(spark):
+    hours = [0, 1, 2, 3, 7, 8, 9, 10]
+    rows = spark.createDataFrame([("Z1", "train", ts("2024-01-01 00:00") + dt.timedelta(hours=h), [float(h)]) for h in hours],
+                                 "country_code string, split string, hourly timestamp, features array<double>")
+    found = sequences(rows, 2, chunk_rows=3, contiguous=True).collect()
+    assert sorted((r.hourly.hour, [x[0] for x in r.inputs]) for r in found) == [
+        (2, [0.0, 1.0]), (3, [1.0, 2.0]), (9, [7.0, 8.0]), (10, [8.0, 9.0])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import shutil
 
@@ -13,7 +14,7 @@ from tests.helpers import frame, load_rows, ts
 from wattcast import schemas
 from wattcast.plans import storage
 from wattcast.plans import views as jobs
-from wattcast.sources import store
+from wattcast.sources import store, weather_store
 from wattcast.sources.landed import read_landed, table_path
 from wattcast.streaming import jobs as streams
 from wattcast.streaming import upsert
@@ -138,3 +139,56 @@ def test_a_stop_before_the_switch_loses_nothing(spark, tmp_path, monkeypatch):
     assert loads() == [1.0]
     merge(second)
     assert loads() == [1.0, 2.0]
+
+
+def test_replaced_versions_go_after_the_readers_grace(spark, tmp_path, monkeypatch):
+    path, keys, order = str(tmp_path / "load"), ["country_code", "time_stamp"], ["fetched_at", "total_load"]
+
+    def versions():
+        return len(list(tmp_path.glob("load/rows/month=*/version=*")))
+
+    for i in range(5):
+        monkeypatch.setattr(upsert, "READERS_GRACE", 900.0 if i < 3 else 0.0)
+        rows = [(f"2024-0{m}-01 0{i}:00", "Z1", float(i), "2024-05-02 00:00") for m in (3, 4)]
+        upsert.merge_batch(spark, load_rows(spark, rows), path, schemas.ENTSO_E_LOAD, keys, order)
+        assert versions() == (2 * (i + 1) if i < 3 else 2)
+    assert upsert.read_stored(spark, path, schemas.ENTSO_E_LOAD).count() == 10
+
+
+def response(number, site, hours, wind, landed="2024-01-05 00:00"):
+    """A landed response with made-up wind speeds."""
+    body = {"hourly": {"time": [f"2023-12-31T{h:02d}:00" for h in hours], "wind_speed_10m": [wind] * len(hours)}}
+    return number, site, ts(landed), json.dumps(body)
+
+
+def test_weather_ingest_parses_only_new_responses(spark, tmp_path):
+    root = str(tmp_path / "weather")
+    sites = frame(spark, [("A", "Z1", 1.0, 1.0, False)], schemas.WEATHER_SITES)
+    more_sites = frame(spark, [("A", "Z1", 1.0, 1.0, False), ("B", "Z1", 1.0, 2.0, True)], schemas.WEATHER_SITES)
+    landed = [response(1, "A", range(4), 5.0), response(2, "B", range(2), 7.0), (3, "A", ts("2024-01-05 00:00"), "{oops")]
+
+    def ingest(rows, sites):
+        return weather_store.ingest(spark, frame(spark, rows, schemas.WEATHER_PAYLOADS), sites, root)
+
+    def winds():
+        return sorted((r.loc, r.time_stamp.hour, r.wind_speed_10m, r.wind_speed_10m_off) for r in weather_store.readings(spark, root).collect())
+
+    assert ingest(landed, sites) == 3
+    assert {(r.response_id, r.reason) for r in weather_store.set_aside(spark, root).collect()} == {(2, "unknown_site"), (3, "invalid_json")}
+    assert winds() == [("A", h, 5.0, None) for h in range(4)]
+    # The old responses' bodies are gone, so parsing them again would show.
+    blank = [(number, site, fetched, "") for number, site, fetched, _ in landed]
+    assert ingest(blank, sites) == 0
+    assert ingest([*blank, response(4, "A", [3, 4], 9.0, "2024-01-06 00:00"), response(5, "A", [0], 1.0, "2024-01-04 00:00")], sites) == 2
+    assert winds() == [("A", h, v, None) for h, v in enumerate([5.0, 5.0, 5.0, 9.0, 9.0])]
+    assert ingest(landed, more_sites) == 1
+    assert winds()[5:] == [("B", h, None, 7.0) for h in range(2)]
+    assert {r.response_id for r in weather_store.set_aside(spark, root).collect()} == {3}
+
+
+def test_views_read_the_stored_weather(spark, small_dir, tmp_path):
+    root = str(tmp_path / "ingested")
+    storage.weather_ingest(spark, small_dir, root)
+    stored = jobs.forecast_features(spark, small_dir, weather_root=root)
+    assert "payload" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, stored.collect())) == sorted(map(str, jobs.forecast_features(spark, small_dir).collect()))

@@ -139,3 +139,10 @@ def test_views_do_not_depend_on_partitioning(spark, small_dir, partitions):
     for a, b in zip(got, expected):
         for x, y in zip(a, b):
             assert x == y or (isinstance(x, float) and math.isclose(x, y, rel_tol=1e-12))
+
+
+def test_hourly_means_take_all_readings_of_an_hour(spark):
+    rows = generation_rows(spark, [(f"2024-01-01 0{h}:{m}", "Z1", "Solar", v, "2024-01-02 00:00")
+                                   for h, m, v in ((0, "00", 1.0), (0, "15", 5.0), (0, "30", None), (1, "45", 7.0))])
+    out = as_dicts(views.hourly_mean(market.generation_normalize(rows), ["solar_generation"]), ["time_stamp"])
+    assert [r["solar_generation"] for r in out] == [3.0, 7.0]

@@ -43,8 +43,11 @@ def number_rows(rows: DataFrame, group: Sequence[str] = ("country_code", "split"
 
 def sequences(rows: DataFrame, w: int = 24, group: Sequence[str] = ("country_code", "split"),
               order: str = "hourly", features: str = "features",
-              chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """One row per row numbered above ``w``: its key, ``inputs`` (w arrays, oldest first) and the rest."""
+              chunk_rows: int = CHUNK_ROWS, contiguous: bool = False) -> DataFrame:
+    """One row per row numbered above ``w``: its key, ``inputs`` (w arrays, oldest first) and the rest.
+
+    ``contiguous`` keeps only rows whose inputs are the ``w`` hours right before them, without a gap.
+    """
     if w < 1:
         raise ValueError("window must be at least one row")
     chunk_rows = max(chunk_rows, w)
@@ -56,5 +59,9 @@ def sequences(rows: DataFrame, w: int = 24, group: Sequence[str] = ("country_cod
     spread = numbered.select("*", chunk.alias("_home"), F.explode(parts).alias("_part"))
     frame = Window.partitionBy(*group, "_part").orderBy("position").rowsBetween(-w, -1)
     windowed = spread.withColumn("inputs", F.collect_list(features).over(frame))
+    if contiguous:
+        windowed = windowed.withColumn("_first", F.min(order).over(frame))
     kept = windowed.where((F.col("_part") == F.col("_home")) & (F.col("position") > w))
+    if contiguous:
+        kept = kept.where(tu.micros(order) - tu.micros("_first") == w * tu.MICROS_PER_HOUR).drop("_first")
     return kept.drop("_part", "_home")

@@ -12,6 +12,8 @@ between them reuse the aggregates' hash partitioning and add no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def flow_total(flows: DataFrame) -> DataFrame:
                       F.count(F.lit(1)).alias("n_neighbours")))
 
 
+def hourly_mean(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Readings averaged per zone and hour, stamped on the hour, for views that shouldn't take the reading at :00 alone."""
+    return readings.groupBy("country_code", tu.hour_bucket("time_stamp").alias("time_stamp")).agg(*[F.avg(c).alias(c) for c in columns])
+
+
 def _on_the_hour(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("time_stamp", "hourly")
 

@@ -16,7 +16,8 @@ from wattcast.functions import timeutil as tu
 from wattcast.operators import capacity as cap
 from wattcast.operators import features as feat
 from wattcast.operators import views
-from wattcast.sources import market, weather
+from wattcast.sources import market, weather, weather_store
+from wattcast.schemas import GENERATION
 from wattcast.sources.landed import Landed
 
 
@@ -25,14 +26,23 @@ class Chain:
 
     ``time_range`` (a half-open pair of UTC instants on hour boundaries)
     restricts every hourly input at the scan, where Parquet can skip data.
+    ``weather_root`` names a stored weather table to read instead of the landed
+    responses, which then aren't parsed again. ``resample`` says what quarter-hourly
+    generation and flows give an hour: ``sample`` takes the reading on the hour,
+    ``mean`` the average of the hour's readings.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 time_range: tuple[dt.datetime, dt.datetime] | None = None):
+                 time_range: tuple[dt.datetime, dt.datetime] | None = None, weather_root: str | None = None,
+                 resample: str = "sample"):
+        if resample not in ("sample", "mean"):
+            raise ValueError(f"unknown resampling {resample!r}; expected 'sample' or 'mean'")
         self.spark = spark
         self.tables_dir = tables_dir
         self.landed = Landed(spark, tables_dir)
         self.time_range = time_range
+        self.weather_root = weather_root
+        self.resample = resample
 
     # ---- normalised source tables ----------------------------------------
     @cached_property
@@ -41,7 +51,8 @@ class Chain:
 
     @cached_property
     def generation(self) -> DataFrame:
-        return market.generation_normalize(self.landed.generation_mix, self.time_range)
+        readings = market.generation_normalize(self.landed.generation_mix, self.time_range)
+        return views.hourly_mean(readings, GENERATION) if self.resample == "mean" else readings
 
     @cached_property
     def capacity(self) -> DataFrame:
@@ -58,6 +69,10 @@ class Chain:
 
     @cached_property
     def weather(self) -> DataFrame:
+        if self.weather_root is not None:
+            if self.time_range is None:
+                return weather_store.readings(self.spark, self.weather_root)
+            return weather_store.readings_between(self.spark, self.weather_root, *self.time_range)
         readings = weather.weather_readings(self.landed.weather_payloads, self.landed.weather_sites)
         if self.time_range is not None:
             readings = readings.where(tu.in_range("time_stamp", *self.time_range))
@@ -74,7 +89,8 @@ class Chain:
 
     @cached_property
     def flow_total(self) -> DataFrame:
-        return views.flow_total(self.flows)
+        total = views.flow_total(self.flows)
+        return views.hourly_mean(total, ["flow_total_mw"]) if self.resample == "mean" else total
 
     @cached_property
     def net_load(self) -> DataFrame:

@@ -86,7 +86,10 @@ def prepare_rows(wide: DataFrame, root: str) -> Prepared:
 
 # ---- jobs ------------------------------------------------------------------------
 def scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare(spark, tables_dir).stats
+    """Statistics of the training years in one aggregate; nothing is stored and no other year is read."""
+    years = feat.DEFAULT_SPLITS["train"]
+    chain = Chain(spark, tables_dir, time_range=tu.year_bounds_utc(*feat.year_range(years)))
+    return scaling.fit(chain.dataset({"train": years}))
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +106,8 @@ def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare(spark, tables_dir).rows
 
 
-def sequences(spark: SparkSession, tables_dir: str, w: int = 24) -> DataFrame:
-    samples = build_sequences(prepare(spark, tables_dir).rows, w)
+def sequences(spark: SparkSession, tables_dir: str, w: int = 24, contiguous: bool = False) -> DataFrame:
+    samples = build_sequences(prepare(spark, tables_dir).rows, w, contiguous=contiguous)
     return samples.select("country_code", "split", "hourly", "inputs", "targets")
 
 

@@ -24,6 +24,7 @@ from wattcast.sources import store
 
 ALPHAS = (0.1, 0.5, 0.9)
 # Each point network, and whether it reads sequences.
+QUANTILE_NETWORK = NetSpec("mlp", 4 * len(ALPHAS), ALPHAS)
 POINT_NETWORKS = {"mlp": (NetSpec("mlp", 4), False), "transformer": (NetSpec("encoder", 4), True)}
 
 
@@ -102,13 +103,21 @@ def _unscaled(prepared: Prepared, outputs: DataFrame, n_groups: int) -> DataFram
     return out
 
 
+def _fit(spark: SparkSession, prepared: Prepared, root: str, name: str, spec: NetSpec, sequential: bool,
+         settings: TrainSettings | None):
+    """Train a network on prepared data and save it with its loss history."""
+    rows = _sequence_rows if sequential else _flat_rows
+    result = train(spark, rows(prepared, "train"), rows(prepared, "valid"), spec, KEY, settings)
+    save_network(spark, f"{root}/model", name, result.params, prepared, result.history)
+    return result
+
+
 def _run(spark: SparkSession, tables_dir: str, name: str, spec: NetSpec, sequential: bool,
          settings: TrainSettings | None, location: str | None):
     root = (location or run_location(spark, name)).rstrip("/")
     prepared = prepare(spark, tables_dir, f"{root}/prepared")
     rows = _sequence_rows if sequential else _flat_rows
-    result = train(spark, rows(prepared, "train"), rows(prepared, "valid"), spec, KEY, settings)
-    save_network(spark, f"{root}/model", name, result.params, prepared, result.history)
+    result = _fit(spark, prepared, root, name, spec, sequential, settings)
     outputs = predict(spark, rows(prepared, "test"), spec, result.params, KEY, spec.n_out)
     return root, prepared, result, _unscaled(prepared, outputs, spec.n_out // 4)
 
@@ -135,8 +144,7 @@ def mlp_quantile_forecast(spark: SparkSession, tables_dir: str,
                           settings: TrainSettings | None = None,
                           location: str | None = None) -> DataFrame:
     name = "mlp_quantile"
-    spec = NetSpec("mlp", 4 * len(ALPHAS), ALPHAS)
-    root, _, _, long = _run(spark, tables_dir, name, spec, False, settings, location)
+    root, _, _, long = _run(spark, tables_dir, name, QUANTILE_NETWORK, False, settings, location)
     alpha = F.element_at(F.array(*[F.lit(a) for a in ALPHAS]), F.col("group") + 1)
     raw = long.select(F.lit(name).alias("model"), *KEY, "target", alpha.alias("alpha"), "prediction")
     arranged = qt.rearrange(raw)
@@ -149,7 +157,8 @@ def training_history(spark: SparkSession, tables_dir: str, settings: TrainSettin
                      location: str | None = None) -> DataFrame:
     """Per-epoch losses and stopping decisions of the three networks."""
     root = (location or run_location(spark, "training_history")).rstrip("/")
-    jobs = {"mlp": mlp_forecast, "mlp_quantile": mlp_quantile_forecast, "transformer": transformer_forecast}
-    for name, job in jobs.items():
-        job(spark, tables_dir, settings, f"{root}/{name}")
-    return spark.read.parquet(*[f"{root}/{name}/model/history" for name in jobs])
+    prepared = prepare(spark, tables_dir, f"{root}/prepared")
+    networks = {**POINT_NETWORKS, "mlp_quantile": (QUANTILE_NETWORK, False)}
+    for name, (spec, sequential) in networks.items():
+        _fit(spark, prepared, f"{root}/{name}", name, spec, sequential, settings)
+    return spark.read.parquet(*[f"{root}/{name}/model/history" for name in networks])

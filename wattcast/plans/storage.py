@@ -18,7 +18,7 @@ from wattcast import schemas
 from wattcast.functions import timeutil as tu
 from wattcast.operators import views
 from wattcast.sources import ledger as led
-from wattcast.sources import market, store, weather
+from wattcast.sources import market, store, weather_store
 from wattcast.sources.catalog import Catalog
 from wattcast.sources.landed import Landed
 from wattcast.session import run_location
@@ -113,14 +113,14 @@ def market_ingest(spark: SparkSession, tables_dir: str, start_date: str | None =
 
 
 def weather_ingest(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Validate, shred and de-duplicate responses; quarantine bad ones; store by UTC year."""
+    """Validate, shred and de-duplicate responses; record bad ones; store by UTC year.
+
+    With a ``location`` that was used before, only responses that landed since are parsed.
+    """
     root = _where(spark, "weather_ingest", location)
     t = Landed(spark, tables_dir)
-    store.overwrite_table(weather.quarantine(t.weather_payloads, t.weather_sites),
-                          f"{root}/weather_quarantine")
-    readings = weather.weather_readings(t.weather_payloads, t.weather_sites)
-    store.overwrite_table(store.with_utc_year(readings), f"{root}/meteo", ["year"])
-    return store.read_table(spark, f"{root}/meteo", schemas.METEO).select(*schemas.METEO.fieldNames())
+    weather_store.ingest(spark, t.weather_payloads, t.weather_sites, root)
+    return weather_store.readings(spark, root)
 
 
 def forecast_features_build(spark: SparkSession, tables_dir: str,
@@ -129,10 +129,8 @@ def forecast_features_build(spark: SparkSession, tables_dir: str,
     root = _where(spark, "forecast_features_build", location)
     catalog = Catalog(spark, root)
     t = Landed(spark, tables_dir)
-    store.overwrite_table(weather.quarantine(t.weather_payloads, t.weather_sites),
-                          f"{root}/weather_quarantine")
+    weather_store.ingest(spark, t.weather_payloads, t.weather_sites, root)
     sources = {
-        "meteo": weather.weather_readings(t.weather_payloads, t.weather_sites),
         "entso_e_load": market.load_normalize(t.grid_load),
         "entso_e_generation": market.generation_normalize(t.generation_mix),
         "entso_e_flows": market.flows_normalize(t.border_flows, t.zone_borders),

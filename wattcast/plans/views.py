@@ -85,8 +85,10 @@ def weather_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Chain(spark, tables_dir).weather_generation
 
 
-def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Chain(spark, tables_dir).forecast_features
+def forecast_features(spark: SparkSession, tables_dir: str, weather_root: str | None = None,
+                      resample: str = "sample") -> DataFrame:
+    """The model input view; with ``weather_root`` from the stored weather table instead of the landed responses."""
+    return Chain(spark, tables_dir, weather_root=weather_root, resample=resample).forecast_features
 
 
 def daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from wattcast.schemas import WEATHER_VARIABLES
 HOURLY_SCHEMA = "struct<hourly: map<string, string>>"
 
 
-def _checked(payloads: DataFrame) -> DataFrame:
+def checked_responses(payloads: DataFrame) -> DataFrame:
     """Payload rows with the parsed ``hourly`` map and a rejection reason (NULL if usable)."""
     parsed = payloads.select(
         "response_id", "loc", "fetched_at",
@@ -49,7 +49,11 @@ def _checked(payloads: DataFrame) -> DataFrame:
 
 def quarantine(payloads: DataFrame, sites: DataFrame | None = None) -> DataFrame:
     """Unusable responses with a reason: bad bodies, and sites missing from ``sites``."""
-    checked = _checked(payloads)
+    return set_aside(checked_responses(payloads), sites)
+
+
+def set_aside(checked: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+    """The same for responses that are parsed already."""
     bad = checked.where(F.col("reason").isNotNull()).select("response_id", "loc", "fetched_at", "reason")
     if sites is None:
         return bad
@@ -67,7 +71,11 @@ def _variable(hourly: Column, name: str) -> Column:
 
 def weather_shred(payloads: DataFrame, keep: tuple[str, ...] = ("response_id", "loc")) -> DataFrame:
     """One row per hour of each usable response: the six variables, time read as UTC."""
-    checked = _checked(payloads)
+    return shred_checked(checked_responses(payloads), keep)
+
+
+def shred_checked(checked: DataFrame, keep: tuple[str, ...] = ("response_id", "loc")) -> DataFrame:
+    """The same for responses that are parsed already."""
     hourly = F.col("_hourly")
     zipped = F.arrays_zip(hourly.getItem("time").alias("time"),
                           *[_variable(hourly, v) for v in WEATHER_VARIABLES])

@@ -10,13 +10,18 @@ own. One small file then names the months' current versions; until it is in
 place, readers see the old ones. So a crash at any moment loses no stored
 reading, and a half-written version is never read. The stream's checkpoint
 records which files were committed, and replaying a batch merges the same rows
-again, so none is lost or counted twice. One writer per table. Earlier versions
-stay on disk.
+again, so none is lost or counted twice. One writer per table.
+
+A replaced version stays for ``READERS_GRACE`` seconds, for readers that began
+before the switch, and then goes, if this process wrote it. So a stream of many
+batches keeps little more than its live rows. What an earlier process left
+behind is never touched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -29,6 +34,10 @@ from wattcast.functions import timeutil as tu
 from wattcast.operators.latest import latest_by_key
 
 PARTITION = "month"
+# Seconds for which a replaced version can still be read.
+READERS_GRACE = 900.0
+# Folders of versions that this process wrote, and when they were replaced.
+_written: dict[str, float | None] = {}
 
 
 def month_of(ts: str) -> F.Column:
@@ -36,6 +45,19 @@ def month_of(ts: str) -> F.Column:
     return F.trunc(tu.utc_date(ts), "month")
 
 
+def _folder(path: str, month: dt.date, version: str) -> str:
+    return f"{path}/rows/{PARTITION}={month}/version={version}"
+
+
+def remove_replaced(spark: SparkSession) -> None:
+    """Remove the versions that this process wrote and that were replaced longer ago than the readers' grace."""
+    over = [f for f, replaced in _written.items() if replaced is not None and time.monotonic() - replaced >= READERS_GRACE]
+    for folder in over:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        del _written[folder]
+
+
 def _versions(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema("month date, version string, number long").parquet(f"{path}/versions")
@@ -83,7 +105,13 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, time_col: st
     written = spark.read.schema("month date, version string").parquet(f"{path}/rows").where(F.col("version") == version)
     live = {r[PARTITION]: version for r in written.select(PARTITION).distinct().collect()}
     if live:
+        before = live_versions(spark, path)
         _switch(spark, path, live)
+        for month in live:
+            _written[_folder(path, month, version)] = None
+            if month in before and (old := _folder(path, month, before[month])) in _written:
+                _written[old] = time.monotonic()
+        remove_replaced(spark)
     return _read(spark, path, schema, live)
 
 
