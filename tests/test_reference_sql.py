@@ -20,7 +20,7 @@ ORDERED = {"flows_sorted"}
 CAPACITY_JOBS = {"capacity_by_year", "capacity_factor", "combined_capacity_factor", "residuals",
                  "align_actuals", "metric_rmse", "metric_mae", "metric_r2", "model_scoreboard",
                  "forecast_vs_actual", "model_comparison", "pinball_loss", "mse_loss",
-                 "interval_coverage", "interval_calibration", "interval_calibration_report", "forecast_skill", "ledger_from_predictions", "scaler_fit", "standardize", "unstandardize",
+                 "interval_coverage", "interval_calibration", "interval_calibration_report", "forecast_skill", "model_difference_test", "ledger_from_predictions", "scaler_fit", "standardize", "unstandardize",
                  "prepare_dataset", "sequences", "sequence_timestamps"}
 
 

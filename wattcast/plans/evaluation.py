@@ -7,8 +7,6 @@ grouped aggregate over all models and targets at once.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +14,20 @@ from wattcast import session
 from wattcast.functions import timeutil as tu
 from wattcast.operators import calibration
 from wattcast.operators import constraints as cons
+from wattcast.operators import ensemble
 from wattcast.operators import episodes
 from wattcast.operators import features as feat
 from wattcast.operators import metrics as met
 from wattcast.operators import quantiles as qt
+from wattcast.operators import revisions, significance
 from wattcast.operators.cadence import cadence_audit
 from wattcast.operators.capacity import assert_unique_snapshots
 from wattcast.operators.ramps import ramp_summary
 from wattcast.operators.views import ledger_with_actuals as join_ledger
 from wattcast.plans.chain import Chain
+from wattcast.models.base import with_null_alpha
 from wattcast.sources import ledger as led
+from wattcast.sources import store
 from wattcast.sources.landed import Landed
 
 EVAL_YEAR = 2024
@@ -191,3 +193,30 @@ def ledger_from_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     chain = Chain(spark, tables_dir)
     assert_unique_snapshots(chain.capacity_years)
     return led.predictions_to_ledger(chain.landed.model_predictions, chain.capacity_years)
+
+
+def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each series' readings land and how long they are revised."""
+    t = Landed(spark, tables_dir)
+    return revisions.revision_audit(revisions.deliveries(t.grid_load, t.generation_mix, t.border_flows, t.zone_borders))
+
+
+def model_difference_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of saved point models, whether their difference in error is more than chance."""
+    return significance.difference_test(residuals(spark, tables_dir))
+
+
+def forecast_ensemble(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """The saved point forecasts combined with weights learnt on earlier hours, for the later hours.
+
+    Weights, forecasts and the RMSE of the mix and of every model over the same cases are stored.
+    """
+    root = (location or session.run_location(spark, "forecast_ensemble")).rstrip("/")
+    ensemble.common_cases(_point_pairs(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/cases")
+    cases = spark.read.parquet(f"{root}/cases")
+    ensemble.fit_weights(cases).write.mode("overwrite").parquet(f"{root}/weights")
+    mixed = ensemble.combine(cases, spark.read.parquet(f"{root}/weights"))
+    store.save_predictions(with_null_alpha(mixed), f"{root}/predictions")
+    single = cases.where(~F.col("fits")).select("country_code", "hourly", "target", "actual", F.explode("predictions").alias("model", "prediction"))
+    met.scores(mixed.unionByName(single), ["rmse"]).write.mode("overwrite").parquet(f"{root}/report")
+    return mixed
