@@ -195,9 +195,9 @@ def score_documents(docs: DataFrame, targets: DataFrame, key: str = "doc_id", te
                                                          F.lit(None).cast("string").alias("text"))
     spread = F.when(F.col("key").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("key"))
     blocks = math.ceil(size / BLOCK) or 1
-    rows = texts.unionAll(names).withColumn("block", F.pmod(spread, F.lit(blocks)))
+    rows = texts.unionAll(names).withColumn("block", F.pmod(spread, F.lit(blocks))).withColumn("parts", F.lit(blocks))
     packed_rows = "block long, grams binary, target binary, every binary"
-    counted = rows.withColumn("parts", F.lit(blocks)).groupBy("block").applyInArrow(count_block, f"part long, {packed_rows}")
+    counted = rows.groupBy("block").applyInArrow(count_block, f"part long, {packed_rows}")
     sums = counted.groupBy("part").applyInArrow(sum_range, packed_rows)
     kind = rows.schema["key"].dataType.simpleString()
     scored = rows.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
