@@ -393,3 +393,17 @@ def test_a_million_characters_take_time_in_proportion(documents):
     notices = by_id(licenses.summarise(licenses.find_notices(docs)))
     assert notices[1].n_base == 30_000 and notices[1].spans.count("mit:") == 60_000 and notices[0].n_words == 3
     assert time.monotonic() - started < 60
+
+
+# Neighbouring documents
+
+def test_each_text_meets_the_next_one(documents, monkeypatch):
+    from wattcast.llm import neighbours
+
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 7)
+    texts = [prose(i, i % 5) or None for i in range(90)]
+    docs = documents(texts).where("doc_id % 10 <> 3")
+    ids = [i for i in range(90) if i % 10 != 3]
+    found = {r.doc_id: (r.text, r.next_text) for r in neighbours.with_next_text(docs).collect()}
+    assert found == {a: (texts[a] or "", texts[b] or "") for a, b in zip(ids, ids[1:] + ids[:1], strict=True)}
+    assert neighbours.with_next_text(docs.limit(0)).count() == 0

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from wattcast.llm.text import prepare
 
 # Bytes of text in a block, on average, and characters hashed at once.
-BLOCK = 16 << 20
+BLOCK = 12 << 20
 SLICE = 1 << 20
 # Weight, in words, of the background in the target's word frequencies, and of
 # the word frequencies in those of pairs.

@@ -3,9 +3,9 @@
 Every run of ``gram`` characters is hashed, and of each ``window`` consecutive
 hashes the smallest is kept, the rightmost where several are equal. Two texts
 that share ``window + gram - 1`` characters in a row share a fingerprint.
-Positions are kept beside the hashes. Short texts have smaller windows, so that
-an edit leaves some of their hashes; what a larger window keeps of a passage, a
-smaller one keeps too, so texts of all lengths can be compared.
+Positions are kept beside the hashes. The window is small, so that an edit leaves
+some hashes of short texts too, and the same for all texts, so that likenesses of
+short and long ones mean the same.
 
 Edge cases: NULL and empty texts have no fingerprints and are alike only among
 themselves; a text shorter than ``gram`` is hashed whole; equal texts have equal
@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from wattcast.llm.text import WordCache, per_text
 
 # Characters in a hashed run, and hashes in a window; powers of two let both be built by doubling.
-GRAM, WINDOW = 8, 16
-# A text has at least this many times as many hashes as its window, down to windows of one hash.
-LEAST_WINDOWS = 8
+GRAM, WINDOW = 8, 8
 BASE, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
@@ -50,7 +48,7 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[list[int]
     if not text:
         return [], []
     hashes = gram_hashes(text, gram)
-    window = max(1, min(window, len(hashes) // LEAST_WINDOWS))
+    window = min(window, len(hashes))
     # The hash above, the distance from the far end below: a minimum takes the rightmost of equal hashes.
     least = (hashes << np.uint64(32)) | np.arange(0xFFFFFFFF, 0xFFFFFFFF - len(hashes), -1, dtype=np.uint64)
     done = 1

@@ -20,11 +20,11 @@ counts as one document.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +49,11 @@ def run_hashes(text: str, word_hash, n: int) -> np.ndarray:
 
 
 def word_hashes() -> WordCache:
-    def code(word: str) -> int:
-        raw = word.encode("utf-8", "surrogatepass")
-        return zlib.crc32(raw) << 32 | zlib.crc32(raw, 0x5BD1E995)
-
-    return WordCache(code)
+    return WordCache(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")))
 
 
 def sets(text: Column, n: int) -> Column:
-    """Struct: ``key`` equal for equal sets (NULL for none) and the minimum-hash ``signature``."""
+    """Struct: ``key``, 128 bits that are equal for equal sets (NULL for none), and the minimum-hash ``signature``."""
 
     def start():
         words = word_hashes().__getitem__
@@ -70,13 +66,11 @@ def sets(text: Column, n: int) -> Column:
             for at in range(0, len(hashes), 4096):
                 part = hashes[at:at + 4096, None] * ODD
                 least = np.minimum(least, ((part ^ (part >> np.uint32(15))) * SHIFT).min(0))
-            raw = hashes.tobytes()
-            key = zlib.crc32(raw) << 31 ^ zlib.crc32(raw[::-1]) ^ len(hashes) << 40
-            return key & 0x7FFFFFFFFFFFFFFF, least.view(np.int32)
+            return xxhash.xxh3_128_digest(hashes.tobytes()), least.view(np.int32)
 
         return lambda texts: [one(t) for t in texts]
 
-    return per_text(text, "key long, signature array<int>", start)
+    return per_text(text, "key binary, signature array<int>", start)
 
 
 def runs_needed(similarity: float, recall: float, depth: int = 2) -> int:

@@ -147,7 +147,11 @@ def evidence(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
 
 
 def fit(texts: list[str], labels: list[int], steps: int = 60, most_chains: int = 16_000, seed: int = 0) -> Tagger:
-    """A tagger from texts and their 0/1 labels."""
+    """A tagger from texts and their 0/1 labels.
+
+    The texts are cut into chains of ``CHAIN`` words. At most ``most_chains`` of them are fitted, drawn by ``seed``:
+    half of that from chains with toxic words, half from the others.
+    """
     kept = without_copies(texts)
     texts, toxic = [texts[i] for i in kept], np.array(labels, int)[kept]
     if not 0 < toxic.sum() < len(toxic):
