@@ -329,9 +329,8 @@ def save(spark: SparkSession, model: QuantileBoostModel, prepared, path: str) ->
         .write.mode("overwrite").parquet(f"{path}/meta")
     trees = [(i, t.feature.ravel().tolist(), t.threshold.ravel().tolist(), t.value.ravel().tolist())
              for i, t in enumerate(model.trees)]
-    if trees:
-        spark.createDataFrame(trees, "round int, feature array<long>, threshold array<long>, "
-                                     "value array<double>").write.mode("overwrite").parquet(f"{path}/trees")
+    spark.createDataFrame(trees, "round int, feature array<long>, threshold array<long>, "
+                                 "value array<double>").write.mode("overwrite").parquet(f"{path}/trees")
     prepared.stats.write.mode("overwrite").parquet(f"{path}/scaler")
 
 
@@ -340,11 +339,7 @@ def load(spark: SparkSession, path: str) -> QuantileBoostModel:
     model = QuantileBoostModel(tuple(meta["alphas"]), [np.array(e) for e in meta["edges"]],
                                np.array(meta["base"]), meta["learning_rate"], meta["max_depth"])
     n_nodes = 2 ** (model.max_depth + 1)
-    try:
-        rows = sorted(spark.read.parquet(f"{path}/trees").collect(), key=lambda r: r["round"])
-    except Exception:
-        rows = []
-    for r in rows:
+    for r in sorted(spark.read.parquet(f"{path}/trees").collect(), key=lambda r: r["round"]):
         shape = (model.n_models, n_nodes)
         model.trees.append(Tree(np.array(r["feature"]).reshape(shape), np.array(r["threshold"]).reshape(shape),
                                 np.array(r["value"]).reshape(shape)))
