@@ -215,7 +215,8 @@ def test_redaction_keeps_documents(documents):
 @pytest.fixture(scope="module")
 def mixed_texts():
     return [t or "" for t in ODD_TEXTS] + ["It's  we'll\n\n x 12١ <|endoftext|> end ", "Ᲊ՘ new letters \U00010D4A",
-                                         "tab\t\t x\r\n  y", "中文" * 40, "a" * 90 + "b" * 70]
+                                         "tab\t\t x\r\n  y", "中文" * 40, "a" * 90 + "b" * 70,
+                                         "".join(map(chr, range(256))) * 2, "caf\xe9\xa0\x85 \x1c\x1d 1\xb2\xbd \xaa\xb5 "]
 
 
 def test_token_counts_match_the_library(documents, mixed_texts):
@@ -232,7 +233,7 @@ def test_encoding_matches_the_library_and_decodes(documents, mixed_texts):
 
     path = tokenizer_file(None, "byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
-    rows = by_id(byte_bpe.round_trip(byte_bpe.encode(documents(mixed_texts), path, frequent=50), path))
+    rows = by_id(byte_bpe.round_trip(byte_bpe.encode(documents(mixed_texts), path, frequent=50, counted=1.0), path))
     for i, text in enumerate(mixed_texts):
         ids = library.encode_ordinary(text)
         assert rows[i].n_tokens == len(ids), text[:50]
@@ -240,6 +241,20 @@ def test_encoding_matches_the_library_and_decodes(documents, mixed_texts):
         assert rows[i].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_encoding_takes_long_unbroken_strings_and_empty_tables(documents):
+    import tiktoken
+
+    path = tokenizer_file(None, "byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    texts = ["abcdefghij" * 100_000, "漢字仮名" * 5_000, *("xq" * 29 + "z" * n for n in range(1, 8))]
+    rows = by_id(byte_bpe.round_trip(byte_bpe.encode(documents(texts), path), path))
+    for i, text in enumerate(texts):
+        ids = library.encode_ordinary(text)
+        assert rows[i].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert rows[i].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    assert byte_bpe.round_trip(byte_bpe.encode(documents(texts).limit(0), path), path).count() == 0
+
+
 def test_ranks_out_of_order_are_refused():
     ranks = {b"a": 0, b"b": 1, b"c": 2, b"abc": 3, b"ab": 4}
     with pytest.raises(ValueError):

@@ -10,7 +10,8 @@ vocabulary before it is used).
 
 The most frequent pieces of the table are merged once and looked up; a text's
 other pieces are merged beside the text, each once. So memory is bounded by the
-number of frequent pieces, and no piece is left out.
+number of frequent pieces, and no piece is left out. Pieces of more than 61 bytes,
+such as text in scripts without spaces, are merged with a heap of pairs.
 
 Edge cases: NULL and empty texts have no ids and decode to no bytes; special
 tokens' strings are ordinary text; decoding gives the text's exact bytes.
@@ -20,7 +21,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -34,9 +37,11 @@ from pyspark.sql import functions as F
 from wattcast.llm.text import prepare
 from wattcast.llm.token_counts import SPLIT, recent_characters
 
-SLOTS = 1 << 14
+SLOTS = 1 << 15
 # Pieces up to this many bytes keep their cuts in one 64-bit number.
-SHORT = 62
+SHORT = 61
+# Share of the texts in which frequent pieces are counted. It decides which pieces are looked up, never their ids.
+COUNTED = 0.25
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,30 +50,51 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[tuple[int, bytes]]:
-    """Merges of the best pair in turn, as (rank, token made)."""
-    parts, made = [piece[i:i + 1] for i in range(len(piece))], []
-    while len(parts) > 1:
-        rank, i = min((ranks.get(a + b, len(ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-        if rank > len(ranks):
-            break
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        made.append((rank, parts[i]))
-    return made
+def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[list[int], int]:
+    """Ids of a piece, and the highest rank among the merges that lead to them.
+
+    The best pair is merged first, the leftmost of equals. A heap holds the pairs,
+    so the time grows with the length, not with its square.
+    """
+    size = len(piece)
+    ends, before, pairs, highest = list(range(1, size + 1)), list(range(-1, size)), [], -1
+
+    def offer(start: int, end: int) -> None:
+        rank = ranks.get(piece[start:end])
+        if rank is not None:
+            heapq.heappush(pairs, (rank, start, end))
+
+    for i in range(size - 1):
+        offer(i, i + 2)
+    while pairs:
+        rank, start, end = heapq.heappop(pairs)
+        middle = ends[start]
+        # A part that was merged into the one before it has end 0.
+        if not 0 < middle < size or ends[middle] != end:
+            continue
+        ends[start], ends[middle], before[end], highest = end, 0, start, max(highest, rank)
+        if end < size:
+            offer(start, ends[end])
+        if start:
+            offer(before[start], end)
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[piece[at:ends[at]]])
+        at = ends[at]
+    return ids, highest
 
 
 def check_ranks(ranks: dict[bytes, int]) -> None:
     """Raise unless every token is reached by merges that rank no later than itself."""
     for token, rank in ranks.items():
-        if len(token) > 1:
-            made = merge(token, ranks)
-            if not made or made[-1][1] != token or max(r for r, _ in made) > rank:
-                raise ValueError(f"token {token!r} isn't reached by merges in rank order")
+        if len(token) > 1 and merge(token, ranks) != ([rank], rank):
+            raise ValueError(f"token {token!r} isn't reached by merges in rank order")
 
 
 class Ranks:
-    """The rank map: slots by checksum, each a small map from token to rank.
+    """The rank map: slots by checksum, each a small map from token to rank, or NULL.
 
+    Empty slots are NULL, so that a string that falls there isn't compared with any token.
     Bytes are written as the characters U+0000 to U+00FF, so that pieces are strings.
     """
 
@@ -78,10 +104,11 @@ class Ranks:
     @staticmethod
     def bind(ranks: dict[bytes, int], build: Callable[[Ranks], Column]) -> Column:
         """What ``build`` returns for the map as a literal, which then stands once in the plan."""
-        slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
+        slots: list[dict[str, int] | None] = [None] * SLOTS
         for token, rank in ranks.items():
             name = token.decode("latin-1")
-            slots[zlib.crc32(name.encode()) % SLOTS][name] = rank
+            at = zlib.crc32(name.encode()) % SLOTS
+            slots[at] = (slots[at] or {}) | {name: rank}
         literal, longest = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>"), max(map(len, ranks))
         return F.get(F.transform(F.array(literal), lambda table: build(Ranks(table, longest))), F.lit(0))
 
@@ -120,61 +147,35 @@ def merged(piece: Column, ranks: Ranks) -> Column:
         F.slice(p, F.lit(1), F.size(p) - 1), lambda a, k: ranks.of(F.substring(piece, a + 1, F.get(p, k + 1) - a)))))
 
 
-def merged_long(piece: Column, ranks: Ranks) -> Column:
-    """Ids of a piece of any length: the best pair is merged again and again.
-
-    The work grows with the square of the length; ordinary text has no such pieces.
-    """
-    none = F.lit(2**31 - 1)
-    empty = F.array().cast("array<int>")
-
-    def rank(a: Column, b: Column) -> Column:
-        return F.coalesce(ranks.of(F.concat(a, b)), none)
-
-    def step(state: Column, _: Column) -> Column:
-        parts, pairs = state["parts"], state["pairs"]
-
-        def join(at: Column) -> Column:
-            token = F.concat(F.get(parts, at - 1), F.get(parts, at))
-            left = F.when(at > 1, F.array(rank(F.get(parts, at - 2), token))).otherwise(empty)
-            right = F.when(at < F.size(pairs), F.array(rank(token, F.get(parts, at + 1)))).otherwise(empty)
-            return F.struct(
-                F.concat(F.slice(parts, F.lit(1), at - 1), F.array(token), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                F.concat(F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))), left, right,
-                         F.slice(pairs, at + 2, F.size(pairs))).alias("pairs"))
-
-        best = F.coalesce(F.array_min(pairs), none)
-        place = F.array_position(pairs, best).cast("int")
-        return F.when(best == none, state).otherwise(F.get(F.transform(F.array(place), join), F.lit(0)))
-
-    letters = F.split(piece, "")
-    pairs = F.transform(F.sequence(F.lit(1), F.length(piece) - 1),
-                        lambda i: F.coalesce(ranks.of(F.substring(piece, i, F.lit(2))), none))
-    state = F.struct(letters.alias("parts"), pairs.alias("pairs"))
-    return F.aggregate(F.sequence(F.lit(2), F.length(piece)), state, step,
-                       lambda s: F.transform(s["parts"], ranks.of))
-
-
 def merge_piece(piece: Column, ranks: Ranks) -> Column:
-    """Ids of one piece, written as byte characters."""
+    """Ids of one piece of at most ``SHORT`` bytes, written as byte characters."""
     whole = ranks.of(piece)
-    return (F.when(whole.isNotNull(), F.array(whole)).when(F.length(piece) <= SHORT, merged(piece, ranks))
-            .otherwise(merged_long(piece, ranks)))
+    return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged(piece, ranks))
+
+
+def latin_split() -> str:
+    """The split pattern for texts of Latin-1 characters, which Python's faster ``re`` can run."""
+    letters, digits, spaces = ("".join(re.escape(c) for c in map(chr, range(256)) if regex.match(kind, c))
+                               for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    return (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+"
+            rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
 
 
 class Splitter:
     """Pieces of a text as the tokenizer library parts it."""
 
     def __init__(self, recent: str, unknown: str):
-        self.find = regex.compile(SPLIT).findall
+        self.find, self.find_latin = regex.compile(SPLIT).findall, re.compile(latin_split()).findall
         self.recent = regex.compile(recent).search
         letter, digit = (rf"[\p{{{c}}}--[{unknown}]]" if unknown else rf"\p{{{c}}}" for c in "LN")
         self.exact = regex.compile("(?V1)" + SPLIT.replace(r"\p{L}", letter).replace(r"\p{N}", digit)).findall
 
     def __call__(self, text: str) -> list[str]:
-        if not text.isascii() and self.recent(text):
-            return self.exact(text)
-        return self.find(text)
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.exact(text) if self.recent(text) else self.find(text)
+        return self.find_latin(text)
 
 
 def unknown_characters() -> str:
@@ -188,7 +189,7 @@ def unknown_characters() -> str:
 
 
 def frequent_pieces(texts: DataFrame, classes: tuple[str, str], most: int) -> DataFrame:
-    """The ``most`` frequent pieces of column ``text``, counted over all rows."""
+    """The ``most`` frequent pieces of at most ``SHORT`` bytes in column ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, counts = Splitter(*classes), Counter()
@@ -206,16 +207,18 @@ def frequent_pieces(texts: DataFrame, classes: tuple[str, str], most: int) -> Da
         if counts:
             yield out()
 
-    counted = texts.mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    short = texts.mapInArrow(run, "piece string, n long").where(F.length("piece") <= SHORT)
+    counted = short.groupBy("piece").agg(F.sum("n").alias("n"))
     return counted.where("n > 1").orderBy(F.desc("n"), "piece").limit(most).select("piece")
 
 
 def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text",
-           frequent: int = 400_000) -> DataFrame:
+           frequent: int = 400_000, counted: float = COUNTED) -> DataFrame:
     """``key``, ``known`` ids with gaps, and ``merged`` ids of the pieces that fill the gaps.
 
     A negative number -k in ``known`` stands for the k-th entry of ``merged``;
-    ``whole`` puts them together.
+    ``whole`` puts them together. ``frequent`` pieces, counted in a share ``counted``
+    of the texts, are looked up; both settings change the time taken, not the ids.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -223,16 +226,16 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     check_ranks(table)
     classes = recent_characters(), unknown_characters()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    pieces = frequent_pieces(rows, classes, frequent).repartition(spark.sparkContext.defaultParallelism * 4)
+    pieces = frequent_pieces(rows.sample(counted, seed=0), classes, frequent).repartition(spark.sparkContext.defaultParallelism * 4)
     known = pieces.select("piece", Ranks.bind(table, lambda ranks: merge_piece(F.col("piece"), ranks)).alias("ids")).toArrow()
     ids = known["ids"].combine_chunks()
     shared = spark.sparkContext.broadcast((known["piece"].to_pylist(), ids.flatten().to_numpy().astype("<i4").tobytes(),
-                                           np.diff(ids.offsets.to_numpy()).astype(np.int32), classes))
+                                           np.diff(ids.offsets.to_numpy()).astype(np.int32), classes, table))
     del known, ids
     kind = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, raw, sizes, classes = shared.value
+        names, raw, sizes, classes, table = shared.value
         ends = np.cumsum(sizes) * 4
         known = {n.encode("latin-1").decode(): raw[e - 4 * s:e] for n, s, e in zip(names, sizes, ends, strict=True)}
         split = Splitter(*classes)
@@ -241,6 +244,8 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
             def __missing__(self, piece: str) -> bytes:
                 if piece in known:
                     return known[piece]
+                if len(piece) * 4 > SHORT and len(raw := piece.encode()) > SHORT:
+                    return np.array(merge(raw, table)[0], "<i4").tobytes()
                 self[piece] = gap = (-len(self) - 1).to_bytes(4, "little", signed=True)
                 return gap
 
@@ -271,15 +276,15 @@ def whole(known: np.ndarray, merged_ids: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([*parts, known[at:]])
 
 
-def decode(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+def decode(ids: np.ndarray, tokens: np.ndarray) -> bytes:
     """The bytes of all ids, put together."""
-    return b"".join(map(tokens.__getitem__, ids.tolist()))
+    return b"".join(tokens[ids].tolist())
 
 
 def round_trip(encoded: DataFrame, ranks_path: str, key: str = "doc_id") -> DataFrame:
     """Digests of every text's ids and of the bytes they decode to."""
     table = read_ranks(ranks_path)
-    tokens = [b""] * (max(table.values()) + 1)
+    tokens = np.full(max(table.values()) + 1, b"", object)
     for token, rank in table.items():
         tokens[rank] = token
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
@@ -287,11 +292,14 @@ def round_trip(encoded: DataFrame, ranks_path: str, key: str = "doc_id") -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = shared.value
+        # Each id's decimal text with its comma, filled up with zero bytes, which are taken out again.
+        numbers = np.array([f"{i}," for i in range(len(tokens))], "S")
         for batch in batches:
             out = []
             for doc, known, rest in zip(*(batch.column(i) for i in range(3)), strict=True):
                 ids = whole(known.values.to_numpy(), [r.values.to_numpy() for r in rest])
-                out.append((doc.as_py(), len(ids), hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+                listed = numbers[ids].tobytes().translate(None, b"\0")[:-1]
+                out.append((doc.as_py(), len(ids), hashlib.sha256(listed).hexdigest(),
                             hashlib.sha256(decode(ids, tokens)).hexdigest()))
             if out:
                 columns = list(zip(*out, strict=True))
