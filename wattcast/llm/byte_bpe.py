@@ -38,6 +38,8 @@ from wattcast.llm.text import prepare
 from wattcast.llm.token_counts import SPLIT, recent_characters
 
 SLOTS = 1 << 15
+# Bytes by which the longest token that may begin at a place is looked up.
+START = 4
 # Pieces up to this many bytes keep their cuts in one 64-bit number.
 SHORT = 61
 # Share of the texts in which frequent pieces are counted. It decides which pieces are looked up, never their ids.
@@ -98,23 +100,39 @@ class Ranks:
     Bytes are written as the characters U+0000 to U+00FF, so that pieces are strings.
     """
 
-    def __init__(self, slots: Column, longest: int):
-        self.slots, self.longest = slots, longest
+    def __init__(self, slots: Column, reach: Column):
+        self.slots, self.reach = slots, reach
 
     @staticmethod
-    def bind(ranks: dict[bytes, int], build: Callable[[Ranks], Column]) -> Column:
-        """What ``build`` returns for the map as a literal, which then stands once in the plan."""
+    def literal(numbers: dict[bytes, int]) -> Column:
         slots: list[dict[str, int] | None] = [None] * SLOTS
-        for token, rank in ranks.items():
+        for token, number in numbers.items():
             name = token.decode("latin-1")
             at = zlib.crc32(name.encode()) % SLOTS
-            slots[at] = (slots[at] or {}) | {name: rank}
-        literal, longest = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>"), max(map(len, ranks))
-        return F.get(F.transform(F.array(literal), lambda table: build(Ranks(table, longest))), F.lit(0))
+            slots[at] = (slots[at] or {}) | {name: number}
+        return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+
+    @staticmethod
+    def bind(ranks: dict[bytes, int], build: Callable[[Ranks], Column]) -> Column:
+        """What ``build`` returns for the map as a literal, which then stands once in the plan."""
+        reach: dict[bytes, int] = {}
+        for token in ranks:
+            if len(token) >= START:
+                reach[token[:START]] = max(reach.get(token[:START], 0), len(token))
+        longest = Ranks.literal(reach)
+        return F.get(F.transform(F.array(Ranks.literal(ranks)), lambda table: build(Ranks(table, longest))), F.lit(0))
+
+    @staticmethod
+    def find(slots: Column, name: Column) -> Column:
+        return F.get(slots, (F.crc32(name.cast("binary")) % SLOTS).cast("int"))[name]
 
     def of(self, token: Column) -> Column:
         """A token's rank, or NULL."""
-        return F.get(self.slots, (F.crc32(token.cast("binary")) % SLOTS).cast("int"))[token]
+        return self.find(self.slots, token)
+
+    def longest(self, start: Column) -> Column:
+        """Length of the longest token that begins with these ``START`` bytes; shorter tokens may begin anywhere."""
+        return F.coalesce(self.find(self.reach, start), F.lit(START - 1))
 
 
 def merged(piece: Column, ranks: Ranks) -> Column:
@@ -126,7 +144,7 @@ def merged(piece: Column, ranks: Ranks) -> Column:
         return rank * 4096 + i * 64 + j
 
     merges = F.flatten(F.transform(F.sequence(F.lit(0), size - 2), lambda i: F.transform(
-        F.sequence(i + 2, F.least(size, i + ranks.longest)), lambda j: stretch(i, j))))
+        F.sequence(i + 2, F.least(size, i + ranks.longest(F.substring(piece, i + 1, F.lit(START))))), lambda j: stretch(i, j))))
     merges = F.when(size > 1, F.sort_array(F.array_compact(merges))).otherwise(F.array().cast("array<long>"))
 
     def bit(at: Column) -> Column:
