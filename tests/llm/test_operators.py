@@ -192,6 +192,13 @@ def test_fixed_forms_match_brute_force(documents):
         assert set(filter(None, brute_spans(text).split(","))) <= set(rows[i].spans.split(","))
 
 
+def test_each_form_is_counted_by_its_kind(documents):
+    # Made-up credentials: counts differ from form to form, and kinds don't come in the order of their numbers.
+    texts = ["0123456789abcdef" * 2 + " token=abcdef", " ".join(["AKIA" + "A1B2" * 5] * 3), "token=abcdef " * 4]
+    rows = by_id(secrets.scan(documents(texts)))
+    assert [(rows[i].n_assign, rows[i].n_access, rows[i].n_hex) for i in range(3)] == [(1, 0, 1), (0, 3, 0), (4, 0, 0)]
+
+
 def test_random_strings_are_told_from_identifiers(spark, documents):
     chance = [(hashlib.sha256(str(i).encode()).hexdigest(), True) for i in range(100)]
     ordinary = [(w, False) for w in prose(4, 3000).split() if len(w) > 5]

@@ -144,7 +144,8 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     content = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias(key), content.alias("content"), base_spans(content).alias("base"))
     rows = rows.select(key, "base", random_spans(F.col("content"), ratio, F.col("base"), 12.0).alias("other"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{form[0]}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{form[0]}")
               for i, form in enumerate(FORMS)]
     return rows.select(key, *counts, F.sha2(written(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                        written(F.array_sort(F.concat("base", "other"))).alias("spans"))
