@@ -10,12 +10,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS, prose
 from wattcast.llm import (byte_bpe, domain_score, fingerprints, jaccard_join, licenses, packing, quality, secrets,
                           token_counts, toxicity)
+from wattcast.llm import text as text_tools
 from wattcast.llm.text import tokenizer_file
 from wattcast.llm.token_counts import SPLIT
 
@@ -417,6 +419,15 @@ def test_a_million_characters_take_time_in_proportion(documents):
     assert time.monotonic() - started < 60
 
 
+def test_results_of_texts_leave_in_slices(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(text_tools.F, "arrow_udf", lambda run, kind: lambda column: run)
+    run = text_tools.per_text(None, "n int", lambda: lambda rows: [(len(t),) for t in rows])
+    for part in run(iter([pa.array(["ab"] * 1200), pa.array([], pa.string())])):
+        sizes.append(len(part))
+    assert sizes == [512, 512, 176]
+
+
 # Neighbouring documents
 
 def test_each_text_meets_the_next_one(documents, monkeypatch):

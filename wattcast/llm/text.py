@@ -36,13 +36,12 @@ def per_text(column: Column, ddl: str, start: Callable[[], Callable[[list[str]],
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
-            parts = []
+            # Each slice goes out at once: results can be many times as large as the texts.
             for at in range(0, len(batch), SLICE):
                 rows = work([t or "" for t in batch.slice(at, SLICE).to_pylist()])
                 columns = list(zip(*rows, strict=True))
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+                yield pa.StructArray.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], fields=list(kind))
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, schema)(column)
