@@ -140,6 +140,32 @@ def test_positional_expression_matches_the_table(spark):
         assert np.allclose(got, nn.positional_table(4, width), atol=1e-12)
 
 
+def test_partitions_of_tree_fits_grow_slower_than_the_rows():
+    size = trees.ROWS_PER_PARTITION
+    assert [trees.partitions(n) for n in (1, size + 1, 16 * size, 64 * size, 400 * size)] == [1, 2, 16, 32, 80]
+
+
+def test_encoder_holds_no_array_of_each_positions_width():
+    net = nn.Encoder()
+    _, cache = net.forward(net.init(np.random.default_rng(0)), np.ones((8, net.seq_len * net.n_in)), np.random.default_rng(1))
+    arrays = [a for a in cache.values() if isinstance(a, np.ndarray)]
+    assert max(a.size for a in arrays) == 8 * net.seq_len * net.n_in
+
+
+def test_shards_hold_the_same_rows_in_any_number_of_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = prepared_rows(spark, rng.normal(size=(500, 12)), rng.normal(size=(500, 4)))
+    rows = rows.select("country_code", "hourly", F.col("features").alias("x"), F.col("targets").alias("y"))
+    found = []
+    for tasks in (100, 2):
+        monkeypatch.setattr(trainer, "TASKS", tasks)
+        shards, parts = trainer.layout(rows, ["country_code", "hourly"], trainer.TrainSettings(rows_per_partition=50))
+        found.append((parts, sorted(tuple(r) for r in shards.collect())))
+        shards.unpersist()
+    assert [parts for parts, _ in found] == [10, 2] and found[0][1] == found[1][1]
+    assert sum(r[2] for r in found[0][1]) == 500
+
+
 def test_forest_is_the_same_for_any_partitions_and_after_reloading(spark, tmp_path):
     rng = np.random.default_rng(13)
     x, y = rng.normal(size=(400, 12)), rng.normal(size=(400, 4))
