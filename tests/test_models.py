@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, ts
-from wattcast.models import linear, nn, quantile_boost, trainer, trees
+from wattcast.models import forest, linear, nn, quantile_boost, trainer, trees
 from wattcast.operators.scaling import Scaler
 from wattcast.schemas import FEATURES, TARGETS
 
@@ -186,3 +186,34 @@ def test_features_take_the_statistics_of_a_saved_model(spark):
     here, there = Scaler(("a", "b"), (1.0, 2.0), (2.0, 4.0)), Scaler(("a", "b"), (0.0, 10.0), (1.0, 5.0))
     scaled = spark.range(1).select(here.rescale(F.array(F.lit(1.5), F.lit(-1.0)), there).alias("x")).first()["x"]
     assert np.allclose(scaled, [4.0, -2.4])
+
+
+def test_forest_is_the_same_whether_or_not_a_node_fits_one_task(spark):
+    rng = np.random.default_rng(21)
+    x = rng.normal(size=(900, 12))
+    y = np.column_stack([x[:, 0] + x[:, 1] ** 2, np.sign(x[:, 2]), np.full(900, 0.3), x[:, 3] * x[:, 4]])
+    rows, settings = prepared_rows(spark, x, y), {"numTrees": 12, "maxDepth": 7}
+    whole, parts = (forest.fit(spark, rows, range(4), settings, local_rows=n) for n in (10_000, 150))
+    bins = forest.binned(x, whole[0].edges)
+    for t in range(4):
+        a, b = (np.mean([tree.predict(bins) for tree in found[t].trees], 0) for found in (whole, parts))
+        assert len(parts[t].trees) == 12 and np.allclose(a, b, atol=1e-6)
+        assert np.mean((a - y[:, t]) ** 2) < 0.35 * np.var(y[:, t]) + 1e-12
+    assert all(len(tree.feature) == 1 for tree in whole[2].trees)  # equal labels give a single leaf
+
+
+def test_tree_keeps_to_its_depth_and_leaf_size():
+    rng = np.random.default_rng(22)
+    bins, y = rng.integers(0, 32, (12, 3000)).astype(np.uint8), rng.normal(size=3000)
+    tree = forest.grow(bins, y, np.ones(3000, np.uint8), 4, 32, forest.DEFAULTS | {"minInstancesPerNode": 40}, rng)
+    means, sizes = np.unique(tree.predict(bins), return_counts=True)
+    assert 8 < len(means) <= 16 and sizes.min() >= 40 and math.isclose(means @ sizes / 3000, y.mean(), abs_tol=1e-6)
+
+
+def test_rows_shuffled_for_a_forest_do_not_grow_with_its_nodes(spark, monkeypatch):
+    rng = np.random.default_rng(23)
+    rows, sent = prepared_rows(spark, rng.normal(size=(600, 12)), rng.normal(size=(600, 4))), []
+    grow_below = forest._grow_below
+    monkeypatch.setattr(forest, "_grow_below", lambda shards, fit, ready: sent.append(len(ready)) or grow_below(shards, fit, ready))
+    nodes = [sum(len(t.feature) for t in forest.fit(spark, rows, [0], {"numTrees": 3, "maxDepth": d})[0].trees) for d in (1, 8)]
+    assert nodes[1] > 10 * nodes[0] and sent == [3, 3]
