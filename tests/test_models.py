@@ -217,3 +217,18 @@ def test_rows_shuffled_for_a_forest_do_not_grow_with_its_nodes(spark, monkeypatc
     monkeypatch.setattr(forest, "_grow_below", lambda shards, fit, ready: sent.append(len(ready)) or grow_below(shards, fit, ready))
     nodes = [sum(len(t.feature) for t in forest.fit(spark, rows, [0], {"numTrees": 3, "maxDepth": d})[0].trees) for d in (1, 8)]
     assert nodes[1] > 10 * nodes[0] and sent == [3, 3]
+
+
+def test_quantile_boosting_sends_one_histogram_from_each_task(spark, monkeypatch):
+    rng = np.random.default_rng(24)
+    x, y = rng.normal(size=(700, 12)), rng.normal(size=(700, 4))
+    y[::3, 1] = np.nan
+    rows, sent, found = prepared_rows(spark, x, y), [], []
+    total = quantile_boost._total
+    monkeypatch.setattr(quantile_boost, "ROWS_PER_SHARD", 100)
+    monkeypatch.setattr(quantile_boost, "_total", lambda h, parts: sent.append((h.count(), parts)) or total(h, parts))
+    for fan_in in (32, 2):             # added up by the driver alone, or by tasks first
+        monkeypatch.setattr(quantile_boost, "FAN_IN", fan_in)
+        found.append(quantile_boost.fit(spark, rows, (0.5,), n_trees=1, max_depth=2).trees[0])
+    assert sent == [(7, 7)] * 4
+    assert (found[0].feature == found[1].feature).all() and (found[0].feature[:, 1] >= 0).all()
