@@ -226,9 +226,16 @@ def test_quantile_boosting_sends_one_histogram_from_each_task(spark, monkeypatch
     rows, sent, found = prepared_rows(spark, x, y), [], []
     total = quantile_boost._total
     monkeypatch.setattr(quantile_boost, "ROWS_PER_SHARD", 100)
-    monkeypatch.setattr(quantile_boost, "_total", lambda h, parts: sent.append((h.count(), parts)) or total(h, parts))
+    monkeypatch.setattr(quantile_boost, "_total", lambda h, parts, size: sent.append((h.count(), parts)) or total(h, parts, size))
     for fan_in in (32, 2):             # added up by the driver alone, or by tasks first
         monkeypatch.setattr(quantile_boost, "FAN_IN", fan_in)
         found.append(quantile_boost.fit(spark, rows, (0.5,), n_trees=1, max_depth=2).trees[0])
     assert sent == [(7, 7)] * 4
     assert (found[0].feature == found[1].feature).all() and (found[0].feature[:, 1] >= 0).all()
+
+
+def test_tree_fits_without_training_rows(spark):
+    rows = prepared_rows(spark, np.ones((3, 12)), np.ones((3, 4)), "test")
+    assert forest.fit(spark, rows, range(4)) == {}
+    model = quantile_boost.fit(spark, rows, (0.5,), n_trees=1)
+    assert {r["scaled"] for r in quantile_boost.predict(spark, model, rows).collect()} == {0.0}
