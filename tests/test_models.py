@@ -118,6 +118,26 @@ def test_network_learns_and_repeats(spark):
     assert [h["valid_loss"] for h in first.history] == [h["valid_loss"] for h in second.history]
 
 
+def test_a_task_goes_on_from_one_shard_to_the_next(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(800, 12))
+    rows = prepared_rows(spark, x, x[:, :4]).select("country_code", "hourly", F.col("features").alias("x"), F.col("targets").alias("y"))
+    settings, losses = trainer.TrainSettings(epochs=2, batch_size=10, rows_per_partition=50), []
+    for tasks in (100, 1):
+        monkeypatch.setattr(trainer, "TASKS", tasks)
+        fit = trainer.train(spark, rows, rows, trainer.NetSpec("mlp", 4), ["country_code", "hourly"], settings)
+        losses.append(fit.history[-1]["valid_loss"])
+    assert losses[1] < 0.5 * losses[0]
+
+
+@pytest.mark.parametrize("net,width", [(nn.MLP(), 12), (nn.Encoder(seq_len=4), 48)])
+def test_networks_keep_single_precision(net, width):
+    params = {k: v.astype(np.float32) for k, v in net.init(np.random.default_rng(0)).items()}
+    out, cache = net.forward(params, np.ones((5, width), np.float32), np.random.default_rng(1))
+    _, dout = nn.masked_mse(out, np.zeros_like(out), np.ones_like(out, dtype=bool))
+    assert {a.dtype for a in (out, dout, *net.backward(params, cache, dout).values())} == {np.dtype(np.float32)}
+
+
 def test_quantile_boosting_is_calibrated_on_its_training_rows(spark):
     rng = np.random.default_rng(11)
     x = rng.normal(size=(800, 12))
