@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, ts
 from wattcast.models import forest, linear, nn, quantile_boost, trainer, trees
 from wattcast.operators.scaling import Scaler
+from wattcast.plans import networks
+from wattcast.plans.dataset import Prepared
 from wattcast.schemas import FEATURES, TARGETS
 
 PREPARED = ("country_code string, hourly timestamp, split string, features array<double>, "
@@ -259,3 +261,19 @@ def test_tree_fits_without_training_rows(spark):
     assert forest.fit(spark, rows, range(4)) == {}
     model = quantile_boost.fit(spark, rows, (0.5,), n_trees=1)
     assert {r["scaled"] for r in quantile_boost.predict(spark, model, rows).collect()} == {0.0}
+
+
+def test_a_network_scores_its_rows_once(spark):
+    def passes(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
+
+    rng = np.random.default_rng(25)
+    rows = prepared_rows(spark, rng.normal(size=(6, 12)), rng.normal(size=(6, 4)))
+    spec = networks.QUANTILE_NETWORK
+    outputs = trainer.predict(spark, rows.withColumn("x", F.col("features")), spec, spec.network().init(rng), networks.KEY, spec.n_out)
+    long = networks._unscaled(Prepared(spark, "", IDENTITY), outputs, 3)
+    assert passes(long) == 1
+    wide = {r["hourly"]: r for r in outputs.collect()}
+    cells = long.collect()
+    assert len(cells) == 72
+    assert all(r["prediction"] == wide[r["hourly"]][f"o{4 * r['group'] + TARGETS.index(r['target'])}"] for r in cells)

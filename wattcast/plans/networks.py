@@ -90,17 +90,12 @@ def history_rows(spark: SparkSession, name: str, history: list[dict]) -> DataFra
 
 
 def _unscaled(prepared: Prepared, outputs: DataFrame, n_groups: int) -> DataFrame:
-    """Long rows (key, group, target, prediction) from scaled outputs o0..o{4g-1}."""
+    """Long rows (key, group, target, prediction) from scaled outputs o0..o{4g-1}, which are read once."""
     scaler = prepared.scaler
-    parts = []
-    for g in range(n_groups):
-        for i, t in enumerate(TARGETS):
-            parts.append(outputs.select(*KEY, F.lit(g).alias("group"), F.lit(t).alias("target"),
-                                        scaler.inverse_value(t, F.col(f"o{g * 4 + i}")).alias("prediction")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = [F.struct(F.lit(g).alias("group"), F.lit(t).alias("target"),
+                      scaler.inverse_value(t, F.col(f"o{g * len(TARGETS) + i}")).alias("prediction"))
+             for g in range(n_groups) for i, t in enumerate(TARGETS)]
+    return outputs.select(*KEY, F.inline(F.array(*cells)))
 
 
 def _fit(spark: SparkSession, prepared: Prepared, root: str, name: str, spec: NetSpec, sequential: bool,
