@@ -277,3 +277,10 @@ def test_a_network_scores_its_rows_once(spark):
     cells = long.collect()
     assert len(cells) == 72
     assert all(r["prediction"] == wide[r["hourly"]][f"o{4 * r['group'] + TARGETS.index(r['target'])}"] for r in cells)
+
+
+def test_quantile_forecasts_are_stored_before_they_are_used_twice(spark, tmp_path, small_dir):
+    settings = trainer.TrainSettings(epochs=1)
+    forecasts = networks.mlp_quantile_forecast(spark, small_dir, settings, str(tmp_path / "run"))
+    assert "MapInArrow" not in forecasts._jdf.queryExecution().optimizedPlan().toString()
+    assert forecasts.count() == spark.read.parquet(str(tmp_path / "run" / "predictions")).count() > 0

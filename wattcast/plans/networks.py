@@ -142,7 +142,9 @@ def mlp_quantile_forecast(spark: SparkSession, tables_dir: str,
     root, _, _, long = _run(spark, tables_dir, name, QUANTILE_NETWORK, False, settings, location)
     alpha = F.element_at(F.array(*[F.lit(a) for a in ALPHAS]), F.col("group") + 1)
     raw = long.select(F.lit(name).alias("model"), *KEY, "target", alpha.alias("alpha"), "prediction")
-    arranged = qt.rearrange(raw)
+    # Stored, as the network would score the rows once more for each use.
+    qt.rearrange(raw).write.mode("overwrite").parquet(f"{root}/arranged")
+    arranged = spark.read.parquet(f"{root}/arranged")
     store.save_predictions(arranged.select("model", *KEY, "target", "alpha", "prediction"),
                            f"{root}/predictions")
     return arranged.select("model", *KEY, "target", "alpha", "prediction_raw", "prediction")
