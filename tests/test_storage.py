@@ -14,7 +14,7 @@ from tests.helpers import frame, load_rows, ts
 from wattcast import schemas
 from wattcast.plans import storage
 from wattcast.plans import views as jobs
-from wattcast.sources import store, weather_store
+from wattcast.sources import store, weather, weather_store
 from wattcast.sources.landed import read_landed, table_path
 from wattcast.streaming import jobs as streams
 from wattcast.streaming import upsert
@@ -155,6 +155,12 @@ def test_replaced_versions_go_after_the_readers_grace(spark, tmp_path, monkeypat
     assert upsert.read_stored(spark, path, schemas.ENTSO_E_LOAD).count() == 10
 
 
+def test_a_month_is_not_scattered_over_small_files(spark, tmp_path):
+    rows = load_rows(spark, [(f"2024-0{m}-01 {h:02d}:00", "Z1", 1.0, "2024-05-02 00:00") for m in (3, 4) for h in range(24)])
+    stored = upsert.replace_months(spark, rows.repartition(8), str(tmp_path / "load"), "time_stamp")
+    assert stored.count() == 48 and len(list(tmp_path.glob("load/rows/month=*/version=*/*.parquet"))) == 2
+
+
 def response(number, site, hours, wind, landed="2024-01-05 00:00"):
     """A landed response with made-up wind speeds."""
     body = {"hourly": {"time": [f"2023-12-31T{h:02d}:00" for h in hours], "wind_speed_10m": [wind] * len(hours)}}
@@ -192,3 +198,16 @@ def test_views_read_the_stored_weather(spark, small_dir, tmp_path):
     stored = jobs.forecast_features(spark, small_dir, weather_root=root)
     assert "payload" not in stored._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(str, stored.collect())) == sorted(map(str, jobs.forecast_features(spark, small_dir).collect()))
+
+
+def test_weather_stream_parses_each_response_once(spark, tmp_path, monkeypatch):
+    sites = frame(spark, [("A", "Z1", 1.0, 1.0, False)], schemas.WEATHER_SITES)
+    # Made-up responses: a good one, one without hours, one of an unknown site, and a broken body.
+    landed = [response(1, "A", range(3), 5.0), response(2, "A", [], 5.0), response(3, "B", range(2), 7.0), (4, "A", ts("2024-01-05 00:00"), "{oops")]
+    frame(spark, landed, schemas.WEATHER_PAYLOADS).write.parquet(str(tmp_path / "landing"))
+    parsed, checked_responses = [], weather.checked_responses
+    monkeypatch.setattr(weather, "checked_responses", lambda batch: parsed.append(batch.count()) or checked_responses(batch))
+    hourly = streams.hourly_weather_stream(spark, str(tmp_path / "landing"), sites, str(tmp_path / "store"), str(tmp_path / "ckpt"), max_files=100)
+    assert parsed == [4] and [r.avg_wind_speed_10m for r in hourly.collect()] == [5.0] * 3
+    bad = spark.read.parquet(str(tmp_path / "store" / "weather_quarantine")).collect()
+    assert sorted((r.response_id, r.reason) for r in bad) == [(3, "unknown_site"), (4, "invalid_json")]

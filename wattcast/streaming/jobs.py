@@ -8,6 +8,7 @@ resumes where it stopped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -114,12 +115,16 @@ def hourly_weather_stream(spark: SparkSession, landing: str, sites: DataFrame, s
     quarantine_path = f"{store_dir}/weather_quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bad = weather.quarantine(batch, sites).withColumn("batch_id", F.lit(batch_id))
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        shredded = weather.weather_shred(batch, keep=("response_id", "loc", "fetched_at"))
-        stacked = weather.union_sites(shredded, sites)
-        merged = merge_batch(spark, stacked, readings_path, WEATHER_READINGS,
-                             ["loc", "time_stamp"], ["fetched_at", "response_id"])
+        # Few files hold many large bodies: they are spread over the tasks and parsed once.
+        rows = weather.shred_all(batch.repartition("response_id")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bad = weather.set_aside(rows.where("coalesce(place, 0) = 0"), sites).withColumn("batch_id", F.lit(batch_id))
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            stacked = weather.union_sites(rows.where("place IS NOT NULL").drop("reason", "place"), sites)
+            merged = merge_batch(spark, stacked, readings_path, WEATHER_READINGS,
+                                 ["loc", "time_stamp"], ["fetched_at", "response_id"])
+        finally:
+            rows.unpersist()
         replace_months(spark, views.hourly_weather(merged), hourly_path, "hourly")
 
     run_stream(_landed(spark, landing, schemas.WEATHER_PAYLOADS, max_files), handle, checkpoint)

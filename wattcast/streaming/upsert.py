@@ -100,7 +100,8 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str, time_col: st
     """Replace the months present in ``rows``; returns their stored rows."""
     version = uuid.uuid4().hex
     schema = rows.drop(PARTITION).schema
-    (rows.withColumn(PARTITION, month_of(time_col)).withColumn("version", F.lit(version))
+    # A month's rows are brought together first; otherwise each task would write a small file for every month.
+    (rows.withColumn(PARTITION, month_of(time_col)).hint("rebalance", PARTITION).withColumn("version", F.lit(version))
          .write.mode("append").partitionBy(PARTITION, "version").parquet(f"{path}/rows"))
     written = spark.read.schema("month date, version string").parquet(f"{path}/rows").where(F.col("version") == version)
     live = {r[PARTITION]: version for r in written.select(PARTITION).distinct().collect()}
