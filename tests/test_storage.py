@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +119,19 @@ def test_grid_balance_stream_matches_batch_and_reruns(spark, small_dir, tmp_path
     assert all(a[3] == b[3] or abs(a[3] - b[3]) < 1e-6 for a, b in zip(first, expected))
 
 
+def test_grid_balance_merges_its_streams_side_by_side(spark, small_dir, tmp_path, monkeypatch):
+    together, merge = threading.Barrier(3, timeout=60), streams.merge_batch
+
+    def merge_together(*args):
+        together.wait()
+        return merge(*args)
+
+    monkeypatch.setattr(streams, "merge_batch", merge_together)
+    landings = {name: table_path(small_dir, name).replace(".parquet", "*.parquet") for name in ("grid_load", "generation_mix", "border_flows")}
+    borders = read_landed(spark, small_dir, "zone_borders")
+    assert streams.grid_balance_stream(spark, landings, borders, str(tmp_path / "store"), str(tmp_path / "ckpt")).count() > 0
+
+
 def test_a_stop_before_the_switch_loses_nothing(spark, tmp_path, monkeypatch):
     path, keys, order = str(tmp_path / "load"), ["country_code", "time_stamp"], ["fetched_at", "total_load"]
 

@@ -8,7 +8,9 @@ resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -156,10 +158,13 @@ def grid_balance_stream(spark: SparkSession, landings: dict[str, str], borders:
     paths. Each stream upserts its readings; the views are then recomputed for the months whose
     readings changed since the last recomputation.
     """
-    load = load_upsert_stream(spark, landings["grid_load"], store_dir, f"{checkpoint}/load", max_files)
-    generation = generation_upsert_stream(spark, landings["generation_mix"], store_dir,
-                                          f"{checkpoint}/generation", max_files)
-    flows = flows_upsert_stream(spark, landings["border_flows"], store_dir, f"{checkpoint}/flows", max_files)
+    streams = {"grid_load": (load_upsert_stream, "load"), "generation_mix": (generation_upsert_stream, "generation"),
+               "border_flows": (flows_upsert_stream, "flows")}
+    # The streams store separate tables, so they run side by side.
+    with ThreadPoolExecutor(len(streams)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(upsert), spark, landings[name], store_dir,
+                               f"{checkpoint}/{folder}", max_files) for name, (upsert, folder) in streams.items()]
+        load, generation, flows = (s.result() for s in started)
     paths = {name: f"{store_dir}/{name}" for name in ("load", "generation_mix", "border_flows")}
     out_path, record = f"{store_dir}/grid_balance", f"{store_dir}/grid_balance_sources"
     reported = generation.where(F.col("measure") == market.GENERATION_MEASURE) \

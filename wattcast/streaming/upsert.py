@@ -51,11 +51,11 @@ def _folder(path: str, month: dt.date, version: str) -> str:
 
 def remove_replaced(spark: SparkSession) -> None:
     """Remove the versions that this process wrote and that were replaced longer ago than the readers' grace."""
-    over = [f for f, replaced in _written.items() if replaced is not None and time.monotonic() - replaced >= READERS_GRACE]
+    over = [f for f, replaced in list(_written.items()) if replaced is not None and time.monotonic() - replaced >= READERS_GRACE]
     for folder in over:
         place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
-        del _written[folder]
+        _written.pop(folder, None)
 
 
 def _versions(spark: SparkSession, path: str) -> DataFrame | None:
