@@ -126,7 +126,7 @@ def test_a_task_goes_on_from_one_shard_to_the_next(spark, monkeypatch):
     rows = prepared_rows(spark, x, x[:, :4]).select("country_code", "hourly", F.col("features").alias("x"), F.col("targets").alias("y"))
     settings, losses = trainer.TrainSettings(epochs=2, batch_size=10, rows_per_partition=50), []
     for tasks in (100, 1):
-        monkeypatch.setattr(trainer, "TASKS", tasks)
+        monkeypatch.setattr(trainer, "LEARNERS", tasks)
         fit = trainer.train(spark, rows, rows, trainer.NetSpec("mlp", 4), ["country_code", "hourly"], settings)
         losses.append(fit.history[-1]["valid_loss"])
     assert losses[1] < 0.5 * losses[0]
